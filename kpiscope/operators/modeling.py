@@ -27,12 +27,18 @@ from kpiscope.operators.ordering import asc, ordered_rank
 CONSTANT_TOLERANCE = 1e-12
 
 
-def standardize(df: DataFrame, cols: list[str], prefix: str = "") -> DataFrame:
+def scaler_stats(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row of means and population standard deviations: a fitted scaler."""
+    return df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+
+
+def standardize(df: DataFrame, cols: list[str], prefix: str = "", stats: DataFrame | None = None) -> DataFrame:
     """z-scores with the population standard deviation; a constant column gives 0.
 
-    Means and deviations come from one aggregate row that is broadcast back.
+    Means and deviations come from one aggregate row that is broadcast back;
+    pass ``stats`` from :func:`scaler_stats` to apply a scaler fitted elsewhere.
     """
-    stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
+    stats = scaler_stats(df, cols) if stats is None else stats
     joined = df.crossJoin(F.broadcast(stats))
     out = {}
     for c in cols:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kpiscope.operators import evaluation as ev
 from kpiscope.operators import modeling as mdl
 from kpiscope.operators.features import GLOBAL_FEATURES, US_FEATURES, global_model_frame, us_model_frame
-from kpiscope.operators.isolation import anomaly_scores
+from kpiscope.operators.isolation import fit_isolation_forest, min_max_scale, score_isolation_forest
 from kpiscope.operators.ordering import flag_top_fraction
 from kpiscope.operators.panel import RISK_FEATURES, TRAILING_COLUMNS
 from kpiscope.plans.context import PortfolioInputs
@@ -44,29 +44,38 @@ class RiskRun:
         return max(self.fit.coefficients(), key=lambda kv: (abs(kv[1]), kv[0]))[0]
 
 
-def prepare(frame: DataFrame, features: list[str]) -> DataFrame:
-    """Gaps to 0, then population z-scores over all rows."""
-    filled = frame.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
-    return mdl.standardize(filled, features)
+def fill_zero(frame: DataFrame, features: list[str]) -> DataFrame:
+    return frame.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
+
+
+def prepare(frame: DataFrame, features: list[str], stats: DataFrame | None = None) -> DataFrame:
+    """Gaps to 0, then population z-scores (over all rows, or with a fitted scaler)."""
+    return mdl.standardize(fill_zero(frame, features), features, stats=stats)
 
 
 def run_risk_model(frame: DataFrame, entity: str, label: str, features: list[str], with_anomaly: bool,
                    frac: float = 0.1, min_count: int = 0, seed: int = 42, blend: float = 0.7) -> RiskRun:
     """Fit the logistic model on a stratified 70%, score every row, optionally blend
     with the isolation-forest score, and flag the top ``frac``."""
-    model_in = prepare(frame, features).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = mdl.scaler_stats(fill_zero(frame, features), features).persist()
+    model_in = prepare(frame, features, stats).persist(StorageLevel.MEMORY_AND_DISK)
+    extras = {"scaler": stats}
     split = mdl.stratified_split(model_in, entity, label, 0.3, seed).persist(StorageLevel.MEMORY_AND_DISK)
     fit = mdl.logistic_fit(split.where(~F.col("is_test")), features, label)
     scored = fit.predict(split, "p")
     score_col = "p"
     if with_anomaly:
-        anomaly = anomaly_scores(model_in, entity, features, 100, 256, seed)
+        nodes, psi = fit_isolation_forest(model_in, entity, features, 100, 256, seed)
+        raw = score_isolation_forest(model_in, entity, features, nodes, psi).persist()
+        bounds = raw.agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).collect()[0]
+        extras.update(forest=(nodes, psi), raw_bounds=(bounds["lo"], bounds["hi"]))
+        anomaly = min_max_scale(raw, "raw_score", "anomaly_score").select(entity, "anomaly_score")
         scored = (scored.join(anomaly, entity, "inner")
                   .withColumn("risk_score", F.lit(blend) * F.col("p") + F.lit(1 - blend) * F.col("anomaly_score")))
         score_col = "risk_score"
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     flagged = flag_top_fraction(scored, score_col, entity, frac, min_count).persist(StorageLevel.MEMORY_AND_DISK)
-    return RiskRun(entity, label, features, flagged, fit, score_col)
+    return RiskRun(entity, label, features, flagged, fit, score_col, extras)
 
 
 def portfolio_frame(p: PortfolioInputs) -> DataFrame:

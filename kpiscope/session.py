@@ -49,6 +49,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """Folder a job writes its tables to: ``kpiscope.output.dir`` or the warehouse."""
-    root = spark.conf.get("kpiscope.output.dir", None) or (_warehouse_dir(spark) + "/kpiscope")
+    """Folder a job writes its tables to: ``spark.kpiscope.output.dir`` or the warehouse."""
+    root = spark.conf.get("spark.kpiscope.output.dir", None) or (_warehouse_dir(spark) + "/kpiscope")
     return f"{root.rstrip('/')}/{job}"
