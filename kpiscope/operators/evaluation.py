@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiscope.operators.ordering import asc, desc, exact_quantiles, ordered_rank
+from kpiscope.operators.warehouse import sql_with
 
 
 def _ratio0(num, den) -> F.Column:
@@ -199,3 +200,87 @@ def intervention_curve(df: DataFrame, entity: str, label: str = "y", p: str = "p
 def best_threshold(curve: DataFrame) -> DataFrame:
     """The curve row with the highest net value, the smallest share among equals."""
     return curve.orderBy(F.col("net_value").desc(), F.col("flag_pct").asc()).limit(1)
+
+
+# Reference SQL (DuckDB) bodies for the evaluation queries on fixed-formula
+# US predictions; they run after the ``preds`` CTE of ``US_PREDICTIONS_SQL``.
+US_PREDICTIONS_SQL = """
+SELECT company_id, CAST(status = 'closed' AS INTEGER) AS y,
+  round(1.0 / (1.0 + funding_total_usd / 2000000.0) * 1000) / 1000 AS p
+FROM us_outcomes WHERE funding_total_usd IS NOT NULL
+"""
+
+CLASSIFICATION_REPORT_SQL = """
+WITH c AS (SELECT CAST(count(*) FILTER (WHERE y = 1 AND p > 0.5) AS DOUBLE) AS tp,
+                  CAST(count(*) FILTER (WHERE y = 0 AND p > 0.5) AS DOUBLE) AS fp,
+                  CAST(count(*) FILTER (WHERE y = 1 AND p <= 0.5) AS DOUBLE) AS fn,
+                  CAST(count(*) FILTER (WHERE y = 0 AND p <= 0.5) AS DOUBLE) AS tn FROM preds),
+m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1,
+             CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0,
+             CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0, tp + fp + fn + tn AS n FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+             CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0 FROM m)
+SELECT '0' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(tn + fp AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(tp + fn AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, (tp + tn) / n, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', (p0 * (tn + fp) + p1 * (tp + fn)) / n, (r0 * (tn + fp) + r1 * (tp + fn)) / n,
+  (f0 * (tn + fp) + f1 * (tp + fn)) / n, CAST(n AS BIGINT) FROM f
+"""
+
+ROC_AUC_SQL = """
+SELECT CASE WHEN P = 0 OR N = 0 THEN NULL ELSE pairs / (P * N) END AS auc, CAST(P AS BIGINT) AS positives,
+  CAST(N AS BIGINT) AS negatives
+FROM (SELECT (SELECT count(*) FROM preds WHERE y = 1) AS P, (SELECT count(*) FROM preds WHERE y = 0) AS N,
+       (SELECT coalesce(sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0 END), 0)
+        FROM preds a JOIN preds b ON a.y = 1 AND b.y = 0) AS pairs)
+"""
+
+ROC_CURVE_SQL = """
+WITH cnt AS (SELECT p, sum(y) AS pos, count(*) - sum(y) AS neg FROM preds GROUP BY p),
+cum AS (SELECT p AS threshold, sum(pos) OVER w AS tps, sum(neg) OVER w AS fps,
+          row_number() OVER (ORDER BY p DESC) AS idx
+        FROM cnt WINDOW w AS (ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+nb AS (SELECT *, lag(tps) OVER (ORDER BY idx) AS tp_prev, lead(tps) OVER (ORDER BY idx) AS tp_next,
+              lag(fps) OVER (ORDER BY idx) AS fp_prev, lead(fps) OVER (ORDER BY idx) AS fp_next FROM cum),
+kept AS (SELECT * FROM nb WHERE NOT (tp_prev IS NOT NULL AND tp_next IS NOT NULL
+                                     AND tps - tp_prev = tp_next - tps AND fps - fp_prev = fp_next - fps)),
+tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM cnt)
+SELECT CAST(row_number() OVER (ORDER BY idx) - 1 AS INTEGER) AS point, threshold, fpr, tpr
+FROM (SELECT 0 AS idx, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+      UNION ALL SELECT idx, threshold, fps / N, tps / P FROM kept, tot)
+"""
+
+BRIER_SCORE_SQL = "SELECT avg((p - y) * (p - y)) AS brier, count(*) AS n_rows FROM preds"
+
+CALIBRATION_CURVE_SQL = """
+SELECT bin, avg(p) AS mean_predicted, avg(y) AS observed_rate, count(*) AS n_rows
+FROM (SELECT p, y, CAST((p > 0.1)::INT + (p > 0.2)::INT + (p > 0.3)::INT
+        + (p > 0.4)::INT + (p > 0.5)::INT + (p > 0.6)::INT + (p > 0.7)::INT + (p > 0.8)::INT + (p > 0.9)::INT
+        AS INTEGER) AS bin FROM preds)
+GROUP BY bin
+"""
+
+INTERVENTION_ECONOMICS_SQL = """
+WITH r AS (SELECT y, row_number() OVER (ORDER BY p DESC, company_id) AS rk, count(*) OVER () AS n FROM preds),
+g AS (SELECT CAST(range AS INTEGER) AS j FROM range(1, 26)),
+k AS (SELECT j, (j * (SELECT count(*) FROM preds)) // 50 AS flagged FROM g)
+SELECT CAST(2 * k.j AS INTEGER) AS flag_pct, CAST(k.flagged AS BIGINT) AS flagged,
+  CAST((SELECT count(*) FROM r WHERE r.y = 1 AND r.rk <= k.flagged) AS BIGINT) AS failures,
+  CAST((SELECT count(*) FROM r WHERE r.y = 1 AND r.rk <= k.flagged) * 0.3 * 50 - 5 * k.flagged AS DOUBLE)
+    AS net_value,
+  CASE WHEN k.flagged = 0 THEN NULL ELSE
+    ((SELECT count(*) FROM r WHERE r.y = 1 AND r.rk <= k.flagged) * 0.3 * 50 - 5 * k.flagged) / k.flagged END
+    AS net_per_flag
+FROM k
+"""
+
+BEST_THRESHOLD_SQL = f"""
+SELECT * FROM ({INTERVENTION_ECONOMICS_SQL}) ORDER BY net_value DESC, flag_pct ASC LIMIT 1
+"""
+
+
+def us_predictions_sql(body: str) -> str:
+    """A complete reference query over the fixed-formula US predictions."""
+    return sql_with(("preds", US_PREDICTIONS_SQL), body=body)

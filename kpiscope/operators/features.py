@@ -16,6 +16,7 @@ from kpiscope.functions import (
     category_count, clip, indicator, log_amount, parse_date, parse_number, years_between,
 )
 from kpiscope.operators.ordering import exact_median
+from kpiscope.operators.quality import parsed_amount_sql, parsed_date_sql
 
 AGE_COLUMNS = ["age_first_funding_year", "age_last_funding_year", "age_first_milestone_year",
                "age_last_milestone_year"]
@@ -106,3 +107,72 @@ def survival_durations(feats: DataFrame, snapshot: dt.date = SNAPSHOT_DATE, grac
         F.col("_amount").alias("funding_usd"))
     d = F.col("duration_years")
     return out.where(d.isNotNull() & (d > 0) & (d < max_years))
+
+
+# Reference SQL (DuckDB) for the US features: ages clipped at 0, gaps filled with the clipped median.
+_CLIPPED = ",\n  ".join(f"CASE WHEN {c} < 0 THEN 0.0 ELSE {c} END AS {c}" for c in AGE_COLUMNS)
+_FILLED = ",\n  ".join(f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM clipped)) AS {c}" for c in AGE_COLUMNS)
+IMPUTE_AGES_SQL = f"""
+WITH clipped AS (SELECT * REPLACE ({_CLIPPED}) FROM us_outcomes)
+SELECT company_id, {", ".join(AGE_COLUMNS)} FROM (SELECT company_id, {_FILLED} FROM clipped)
+"""
+
+US_FEATURES_SQL = f"""
+WITH clipped AS (SELECT * REPLACE ({_CLIPPED}) FROM us_outcomes),
+filled AS (SELECT * REPLACE ({_FILLED}) FROM clipped)
+SELECT company_id, CAST(status = 'closed' AS INTEGER) AS is_failed, ln(1 + funding_total_usd) AS log_funding,
+  greatest(age_last_funding_year - age_first_funding_year, 0) AS funding_span,
+  funding_rounds / (greatest(age_last_funding_year - age_first_funding_year, 0) + 0.5) AS funding_velocity,
+  age_first_funding_year
+FROM filled
+"""
+
+FEATURE_DESCRIBE_SQL = f"""
+WITH f AS (SELECT coalesce(a.log_funding, 0.0) AS log_funding, CAST(u.funding_rounds AS DOUBLE) AS funding_rounds,
+                  a.funding_velocity, a.age_first_funding_year, CAST(u.milestones AS DOUBLE) AS milestones,
+                  CAST(u.relationships AS DOUBLE) AS relationships, u.avg_participants,
+                  CAST(u.has_VC AS DOUBLE) AS has_VC, CAST(u.has_roundA AS DOUBLE) AS has_roundA,
+                  CAST(u.has_roundB AS DOUBLE) AS has_roundB
+           FROM ({US_FEATURES_SQL}) a JOIN us_outcomes u USING (company_id)),
+long AS (UNPIVOT f ON {", ".join(US_FEATURES)} INTO NAME feature VALUE v)
+SELECT feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max_value
+FROM long GROUP BY feature
+"""
+
+
+def _global_features_sql() -> str:
+    founded, first, last = (parsed_date_sql(c) for c in ("founded_at", "first_funding_at", "last_funding_at"))
+    amount = parsed_amount_sql("funding_total_usd")
+    return f"""
+SELECT * FROM (
+  SELECT permalink, CAST(status = 'closed' AS INTEGER) AS is_failed, ln(1 + amount) AS log_funding, funding_rounds,
+    funding_rounds / (span + 0.5) AS funding_velocity,
+    date_diff('day', founded, first_d) / 365.25 AS age_first_funding_year, span AS funding_span,
+    CAST(coalesce(country_code = 'USA', false) AS INTEGER) AS is_usa,
+    CAST(length(coalesce(category_list, '')) - length(replace(coalesce(category_list, ''), '|', '')) + 1 AS INTEGER)
+      AS n_categories,
+    founded, last_d, amount
+  FROM (SELECT *, CASE WHEN first_d IS NULL OR last_d IS NULL THEN NULL
+                       ELSE greatest(date_diff('day', first_d, last_d) / 365.25, 0) END AS span
+        FROM (SELECT *, {founded} AS founded, {first} AS first_d, {last} AS last_d, {amount} AS amount
+              FROM global_companies WHERE status IN ('closed', 'acquired', 'ipo'))))
+WHERE log_funding IS NOT NULL AND age_first_funding_year IS NOT NULL
+"""
+
+
+GLOBAL_FEATURES_SQL = _global_features_sql()
+
+FUNDING_FEATURES_DATES_SQL = f"""
+SELECT permalink, is_failed, log_funding, funding_rounds, funding_velocity, age_first_funding_year, funding_span,
+  is_usa, n_categories FROM ({GLOBAL_FEATURES_SQL})
+"""
+
+SURVIVAL_DURATIONS_SQL = f"""
+SELECT permalink, duration_years, event, funding_usd FROM (
+  SELECT permalink, CASE WHEN is_failed = 1 THEN date_diff('day', founded, last_d) / 365.25 + 1
+                         ELSE date_diff('day', founded, DATE '2015-12-01') / 365.25 END AS duration_years,
+         is_failed AS event, amount AS funding_usd
+  FROM ({GLOBAL_FEATURES_SQL}) WHERE founded IS NOT NULL)
+WHERE duration_years IS NOT NULL AND duration_years > 0 AND duration_years < 25
+"""

@@ -136,3 +136,20 @@ def coefficient_table(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     rows = sorted(fit.coefficients(), key=lambda kv: (kv[1], kv[0]))
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)],
                                  "position int, feature string, coefficient double")
+
+
+# Reference SQL (DuckDB) bodies over a ``labelled`` CTE of (id, label, features).
+CLASS_WEIGHTS_SQL = """
+SELECT is_at_risk, count(*) AS companies, (SELECT count(*) FROM labelled) / (2.0 * count(*)) AS weight
+FROM labelled GROUP BY is_at_risk
+"""
+
+
+def standardize_sql(features: list[str]) -> str:
+    """Population z-scores with gaps set to 0; a constant column gives 0."""
+    filled = ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in features)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in features)
+    zs = ", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} <= 1e-12 * greatest(abs(m_{c}), 1.0) THEN 0.0 "
+                   f"ELSE ({c} - m_{c}) / s_{c} END AS z_{c}" for c in features)
+    return (f"WITH f AS (SELECT startup_id, {filled} FROM labelled), st AS (SELECT {stats} FROM f)\n"
+            f"SELECT startup_id, {zs} FROM f, st")

@@ -117,3 +117,44 @@ def mom_growth(panel: DataFrame) -> DataFrame:
     return panel.select("startup_id", "month",
                         (safe_ratio(F.col("revenue_inr_lakhs"), prev) - F.lit(1.0)).alias("growth_rebuilt"),
                         F.col("mom_growth_rate").alias("reported_growth"))
+
+
+# Reference SQL (DuckDB): trailing features from the last six panel rows.
+TRAILING_BODY_SQL = """
+SELECT startup_id, avg_growth, growth_volatility, avg_churn, latest_runway, avg_burn, avg_revenue, latest_cash,
+  CASE WHEN avg_burn = 0 THEN NULL ELSE avg_revenue / avg_burn END AS burn_efficiency,
+  CASE WHEN latest_runway > 36 THEN 36.0 ELSE latest_runway END AS runway_capped
+FROM (
+  SELECT startup_id,
+    avg(mom_growth_rate) AS avg_growth, stddev_samp(mom_growth_rate) AS growth_volatility,
+    avg(monthly_churn_rate) AS avg_churn,
+    arg_max(runway_months, month) FILTER (WHERE runway_months IS NOT NULL) AS latest_runway,
+    avg(burn_inr_lakhs) AS avg_burn, avg(revenue_inr_lakhs) AS avg_revenue,
+    arg_max(cash_balance_inr_lakhs, month) FILTER (WHERE cash_balance_inr_lakhs IS NOT NULL) AS latest_cash
+  FROM (SELECT *, row_number() OVER (PARTITION BY startup_id ORDER BY month DESC) AS rn FROM panel)
+  WHERE rn <= 6 GROUP BY startup_id)
+"""
+
+# Reference SQL (DuckDB): cash and runway rebuilt from revenue and burn.
+CASH_RUNWAY_BODY_SQL = """
+SELECT startup_id, month, net_burn, cash_rebuilt,
+  CASE WHEN net_burn IS NULL OR cash_rebuilt IS NULL THEN NULL WHEN net_burn <= 0 THEN 99.0
+       ELSE least(round(cash_rebuilt / net_burn * 10) / 10, 99.0) END AS runway_rebuilt
+FROM (
+  SELECT startup_id, month, net_burn,
+    CASE WHEN opening IS NULL THEN NULL
+         ELSE greatest(opening - sum(coalesce(greatest(net_burn, 0), 0)) OVER (
+           PARTITION BY startup_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) END
+      AS cash_rebuilt
+  FROM (SELECT p.startup_id, p.month, p.burn_inr_lakhs - p.revenue_inr_lakhs AS net_burn,
+               0.65 * c.total_funding_inr_lakhs AS opening
+        FROM panel p LEFT JOIN companies c USING (startup_id)))
+"""
+
+# Reference SQL (DuckDB): month-over-month growth recomputed from revenue.
+MOM_GROWTH_BODY_SQL = """
+SELECT startup_id, month,
+  CASE WHEN prev = 0 THEN NULL ELSE revenue_inr_lakhs / prev - 1 END AS growth_rebuilt,
+  mom_growth_rate AS reported_growth
+FROM (SELECT *, lag(revenue_inr_lakhs) OVER (PARTITION BY startup_id ORDER BY month) AS prev FROM panel)
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kpiscope.functions import risk_band, round_half_away, safe_ratio
 from kpiscope.operators.ordering import asc, desc, exact_median, flag_top_fraction, ordered_rank, top_k
+from kpiscope.operators.panel import TRAILING_BODY_SQL
+from kpiscope.operators.warehouse import WAREHOUSE_CTES, sql_with
 
 # Bands on a company risk score: medium above 0.3, high above 0.5.
 COMPANY_BAND_MEDIUM, COMPANY_BAND_HIGH = 0.3, 0.5
@@ -266,3 +268,192 @@ def insights_summary(concentration: DataFrame, cliff: DataFrame, srr: DataFrame,
         _arg_best("mean_risk", "sector").alias("worst_sector"))
     return (share.crossJoin(danger).crossJoin(best).crossJoin(worst)
             .select("top10_share", "danger_now", "danger_start", "best_sector", "worst_sector"))
+
+
+# Reference SQL (DuckDB) bodies for the portfolio queries.  They run after the
+# common table expressions companies, panel, tf (trailing features) and
+# scores (the trailing-churn score with flags); see ``portfolio_sql``.
+STANDIN_SCORES_SQL = """
+SELECT startup_id, risk_score, is_at_risk,
+  CAST(rk <= least(greatest(n // 10, 1), n) AS INTEGER) AS flagged
+FROM (SELECT *, row_number() OVER (ORDER BY risk_score DESC, startup_id) AS rk, count(*) OVER () AS n
+      FROM (SELECT tf.startup_id, round(tf.avg_churn * 1000000) / 1000000 AS risk_score,
+                   CAST(l.archetype = 'at_risk' AS INTEGER) AS is_at_risk
+            FROM tf JOIN health_labels l USING (startup_id) WHERE tf.avg_churn IS NOT NULL))
+"""
+
+SECTOR_REVENUE_SQL = """
+SELECT p.month, c.sector, coalesce(sum(p.revenue_inr_lakhs), 0.0) AS revenue
+FROM panel p JOIN companies c USING (startup_id) WHERE c.sector IS NOT NULL GROUP BY 1, 2
+"""
+
+PORTFOLIO_EFFICIENCY_SQL = """
+SELECT month, revenue, burn, CASE WHEN burn = 0 THEN NULL ELSE revenue / burn END AS efficiency
+FROM (SELECT month, coalesce(sum(revenue_inr_lakhs), 0.0) AS revenue, coalesce(sum(burn_inr_lakhs), 0.0) AS burn
+      FROM panel GROUP BY month)
+"""
+
+CASH_CLIFF_SQL = """
+SELECT month, count(*) FILTER (WHERE runway_months < 6) AS danger,
+  count(*) FILTER (WHERE runway_months < 3) AS critical, count(*) AS reporting
+FROM panel GROUP BY month
+"""
+
+DISTINCT_SECTORS_SQL = """
+SELECT c.sector, count(*) AS companies FROM (SELECT DISTINCT startup_id FROM panel) p
+JOIN companies c USING (startup_id) WHERE c.sector IS NOT NULL GROUP BY 1
+"""
+
+STRATEGY_QUADRANTS_SQL = """
+SELECT startup_id, avg_growth, burn_efficiency,
+  CASE WHEN avg_growth IS NULL OR burn_efficiency IS NULL THEN NULL
+       WHEN burn_efficiency >= 1 AND avg_growth >= 0 THEN 'Stars' WHEN avg_growth >= 0 THEN 'Cash-Hungry Growers'
+       WHEN burn_efficiency >= 1 THEN 'Steady Earners' ELSE 'Zombies' END AS quadrant,
+  CASE WHEN avg_growth IS NULL OR burn_efficiency IS NULL THEN NULL
+       WHEN burn_efficiency >= 1 AND avg_growth >= 0 THEN 'double down' WHEN avg_growth >= 0 THEN 'fund'
+       WHEN burn_efficiency >= 1 THEN 'maintain' ELSE 'intervene' END AS action
+FROM tf
+"""
+
+EFFICIENCY_LADDER_SQL = """
+SELECT startup_id, row_number() OVER (ORDER BY burn_efficiency DESC, startup_id) - 1 AS ladder_rank,
+  burn_efficiency, burn_efficiency >= 1 AS break_even
+FROM tf WHERE burn_efficiency IS NOT NULL
+"""
+
+EFFICIENCY_RUNWAY_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY tf.burn_efficiency ASC NULLS LAST, tf.startup_id) AS position,
+  tf.startup_id, c.name, c.sector, tf.burn_efficiency, tf.latest_runway, tf.runway_capped, q.quadrant
+FROM tf LEFT JOIN companies c USING (startup_id)
+LEFT JOIN ({STRATEGY_QUADRANTS_SQL}) q USING (startup_id)
+ORDER BY position
+"""
+
+SCALABILITY_MAP_SQL = """
+SELECT s.startup_id, c.sector, tf.avg_growth, tf.avg_revenue, tf.avg_burn, tf.burn_efficiency, s.risk_score
+FROM scores s JOIN tf USING (startup_id) LEFT JOIN companies c USING (startup_id)
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT s.startup_id, lh.month, c.sector, lh.revenue_inr_lakhs, lh.burn_inr_lakhs, lh.runway_months,
+  lh.cash_balance_inr_lakhs, s.risk_score, s.flagged
+FROM scores s
+JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY startup_id ORDER BY month DESC) AS rn FROM panel)
+      WHERE rn = 1) lh USING (startup_id)
+LEFT JOIN companies c USING (startup_id)
+"""
+
+PORTFOLIO_SNAPSHOT_SQL = f"""
+SELECT coalesce(sum(revenue_inr_lakhs), 0.0) AS total_revenue,
+  count(*) FILTER (WHERE revenue_inr_lakhs > burn_inr_lakhs) AS revenue_above_burn,
+  count(*) FILTER (WHERE flagged = 1) AS flagged, count(*) AS companies
+FROM ({LATEST_SNAPSHOT_SQL})
+"""
+
+HEALTH_SUMMARY_SQL = f"""
+WITH lm AS (SELECT max(month) AS latest_month, count(DISTINCT startup_id) AS companies,
+                   count(DISTINCT month) AS months_observed FROM panel),
+sr AS ({SECTOR_REVENUE_SQL})
+SELECT lm.latest_month,
+  (SELECT coalesce(sum(revenue_inr_lakhs), 0.0) FROM panel WHERE month = lm.latest_month) AS latest_revenue,
+  (SELECT count(*) FROM tf WHERE burn_efficiency >= 1) AS efficient,
+  lm.companies,
+  (SELECT count(*) FROM scores WHERE flagged = 1) AS flagged,
+  (SELECT sector FROM sr WHERE month = lm.latest_month ORDER BY revenue DESC, sector LIMIT 1) AS top_sector,
+  lm.months_observed
+FROM lm
+"""
+
+RISK_HISTOGRAM_SQL = """
+SELECT b.bin, (b.bin - 1) / 25.0 AS lo, b.bin / 25.0 AS hi, coalesce(h.companies, 0) AS companies
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 26)) b
+LEFT JOIN (SELECT CAST(least(floor(risk_score * 25) + 1, 25) AS INTEGER) AS bin, count(*) AS companies
+           FROM scores WHERE risk_score >= 0 AND risk_score <= 1 GROUP BY 1) h USING (bin)
+"""
+
+SECTOR_RISK_RETURN_SQL = f"""
+SELECT sector, mean_growth, mean_risk, revenue, companies,
+  CASE WHEN mean_risk = 0 THEN NULL ELSE mean_growth / mean_risk END AS growth_per_risk
+FROM (SELECT sector, avg(avg_growth) AS mean_growth, avg(risk_score) AS mean_risk,
+             coalesce(sum(avg_revenue), 0.0) AS revenue, count(*) AS companies
+      FROM ({SCALABILITY_MAP_SQL}) WHERE sector IS NOT NULL GROUP BY sector)
+"""
+
+SECTOR_RISK_BANDS_SQL = f"""
+SELECT sector, mean_risk, CASE WHEN mean_risk IS NULL THEN NULL WHEN mean_risk > 0.35 THEN 'high'
+  WHEN mean_risk > 0.28 THEN 'medium' ELSE 'low' END AS band
+FROM ({SECTOR_RISK_RETURN_SQL})
+"""
+
+COMPANY_RISK_BANDS_SQL = """
+SELECT startup_id, risk_score, CASE WHEN risk_score IS NULL THEN NULL WHEN risk_score > 0.5 THEN 'high'
+  WHEN risk_score > 0.3 THEN 'medium' ELSE 'low' END AS band
+FROM scores
+"""
+
+CAPITAL_EFFICIENCY_SQL = """
+SELECT c.stage, any_value(c.stage_rank) AS stage_rank,
+  quantile_cont(tf.avg_revenue / c.total_funding_inr_lakhs, 0.5) AS median_ratio, count(*) AS companies
+FROM tf JOIN companies c USING (startup_id)
+WHERE tf.avg_revenue IS NOT NULL AND c.total_funding_inr_lakhs IS NOT NULL AND c.total_funding_inr_lakhs <> 0
+  AND c.stage IS NOT NULL
+GROUP BY c.stage
+"""
+
+REVENUE_CONCENTRATION_SQL = """
+SELECT position, startup_id, revenue,
+  CASE WHEN total = 0 THEN NULL ELSE round(100.0 * cum / total * 10) / 10 END AS cumulative_pct
+FROM (SELECT startup_id, revenue,
+        row_number() OVER (ORDER BY revenue DESC, startup_id) AS position,
+        sum(revenue) OVER (ORDER BY revenue DESC, startup_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+        sum(revenue) OVER () AS total
+      FROM (SELECT startup_id, revenue_inr_lakhs AS revenue
+            FROM (SELECT *, row_number() OVER (PARTITION BY startup_id ORDER BY month DESC) AS rn FROM panel)
+            WHERE rn = 1)
+      WHERE revenue IS NOT NULL)
+"""
+
+TOP_RISKIEST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY s.risk_score DESC, s.startup_id) AS INTEGER) AS position, s.startup_id,
+  s.risk_score, tf.latest_runway, tf.avg_churn, s.is_at_risk
+FROM scores s JOIN tf USING (startup_id)
+ORDER BY s.risk_score DESC, s.startup_id LIMIT 5
+"""
+
+INSIGHTS_SUMMARY_SQL = f"""
+WITH rc AS ({REVENUE_CONCENTRATION_SQL}), cc AS ({CASH_CLIFF_SQL}), srr AS ({SECTOR_RISK_RETURN_SQL})
+SELECT (SELECT cumulative_pct FROM rc WHERE position <= 10 ORDER BY position DESC LIMIT 1) AS top10_share,
+  (SELECT danger FROM cc ORDER BY month DESC LIMIT 1) AS danger_now,
+  (SELECT danger FROM cc ORDER BY month ASC LIMIT 1) AS danger_start,
+  (SELECT sector FROM srr WHERE mean_growth IS NOT NULL ORDER BY mean_growth DESC, sector LIMIT 1) AS best_sector,
+  (SELECT sector FROM srr WHERE mean_risk IS NOT NULL ORDER BY mean_risk DESC, sector LIMIT 1) AS worst_sector
+"""
+
+FLAG_QUALITY_SQL = """
+SELECT flags, CASE WHEN flags = 0 THEN NULL ELSE hits / flags END AS precision,
+  CASE WHEN pos = 0 THEN NULL ELSE hits / pos END AS recall, CASE WHEN n = 0 THEN NULL ELSE pos / n END AS base_rate,
+  CASE WHEN flags = 0 OR pos = 0 THEN NULL ELSE (hits / flags) / (pos / n) END AS lift
+FROM (SELECT count(*) FILTER (WHERE flagged = 1) AS flags,
+             CAST(count(*) FILTER (WHERE flagged = 1 AND is_at_risk = 1) AS DOUBLE) AS hits,
+             CAST(count(*) FILTER (WHERE is_at_risk = 1) AS DOUBLE) AS pos, CAST(count(*) AS DOUBLE) AS n
+      FROM scores)
+"""
+
+FLAG_AUDIT_SQL = """
+SELECT startup_id, flagged, is_at_risk,
+  CASE WHEN flagged = 1 AND is_at_risk = 1 THEN 'correct' WHEN flagged = 1 THEN 'false_positive'
+       WHEN is_at_risk = 1 THEN 'missed' ELSE 'clear' END AS outcome
+FROM scores
+"""
+
+SCORE_SEPARATION_SQL = """
+SELECT is_at_risk, count(risk_score) AS n, avg(risk_score) AS mean, stddev_samp(risk_score) AS std,
+  min(risk_score) AS min_value, quantile_cont(risk_score, 0.25) AS p25, quantile_cont(risk_score, 0.5) AS p50,
+  quantile_cont(risk_score, 0.75) AS p75, max(risk_score) AS max_value
+FROM scores GROUP BY is_at_risk
+"""
+
+
+def portfolio_sql(body: str) -> str:
+    """A complete reference query: the warehouse, trailing and score CTEs, then ``body``."""
+    return sql_with(*WAREHOUSE_CTES, ("tf", TRAILING_BODY_SQL), ("scores", STANDIN_SCORES_SQL), body=body)

@@ -84,3 +84,41 @@ def parse_audit(df: DataFrame, date_cols: list[str], number_cols: list[str]) ->
                               F.col(f"{c}__parsed").cast("bigint").alias("parsed"))
                      for c in date_cols + number_cols])
     return one.select(F.inline(rows))
+
+
+# Reference SQL (DuckDB) for the audits.
+LABEL_BALANCE_SQL = """
+SELECT status, count(*) AS companies, count(*) / sum(count(*)) OVER () AS share,
+  (SELECT count(*) FILTER (WHERE status = 'closed') / count(*) FROM us_outcomes) AS base_rate
+FROM us_outcomes GROUP BY status
+"""
+
+NEGATIVE_AGE_ROWS_SQL = """
+SELECT count(*) FILTER (WHERE coalesce(age_first_funding_year < 0, false) OR coalesce(age_last_funding_year < 0, false)
+  OR coalesce(age_first_milestone_year < 0, false) OR coalesce(age_last_milestone_year < 0, false)) AS negative_rows,
+  count(*) AS n_rows
+FROM us_outcomes
+"""
+
+_DATE_OK = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "AND year(try_cast({c} AS DATE)) BETWEEN 1677 AND 2262 THEN try_cast({c} AS DATE) END")
+_AMOUNT_OK = ("CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+              "THEN CAST({c} AS DOUBLE) END")
+
+
+def parsed_date_sql(col: str) -> str:
+    """DuckDB expression: strict YYYY-MM-DD text within the supported years, else NULL."""
+    return _DATE_OK.format(c=col)
+
+
+def parsed_amount_sql(col: str) -> str:
+    """DuckDB expression: whole text as a plain decimal number, else NULL."""
+    return _AMOUNT_OK.format(c=col)
+
+
+GLOBAL_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({expr}) IS NULL) AS unparseable, "
+    f"count(*) FILTER (WHERE ({expr}) IS NOT NULL) AS parsed FROM global_companies"
+    for c, expr in [(c, parsed_date_sql(c)) for c in ("founded_at", "first_funding_at", "last_funding_at")]
+    + [("funding_total_usd", parsed_amount_sql("funding_total_usd"))])

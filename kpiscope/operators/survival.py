@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiscope.operators.features import SURVIVAL_DURATIONS_SQL
 from kpiscope.operators.ordering import exact_quantiles
+from kpiscope.operators.warehouse import sql_with
 
 # Labels of the four funding quartiles, lowest first.
 QUARTILE_LABELS = ["Q1 (lowest)", "Q2", "Q3", "Q4 (highest)"]
@@ -129,3 +131,36 @@ def survival_summary(quartiles: DataFrame, curve: DataFrame, test: DataFrame,
             .crossJoin(F.broadcast(test.select(F.col("p_value").alias("logrank_p"))))
             .select("quartile", "label", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "median_years", "logrank_p"))
+
+
+# Reference SQL (DuckDB) bodies over the ``surv`` CTE of survival rows.
+FUNDING_QUARTILES_SQL = """
+SELECT permalink, funding_usd, quartile,
+  CASE quartile WHEN 1 THEN 'Q1 (lowest)' WHEN 2 THEN 'Q2' WHEN 3 THEN 'Q3' ELSE 'Q4 (highest)' END AS label
+FROM (SELECT s.permalink, s.funding_usd,
+        CAST(1 + (s.funding_usd > e.q1)::INT + (s.funding_usd > e.q2)::INT + (s.funding_usd > e.q3)::INT AS INTEGER)
+          AS quartile
+      FROM surv s, (SELECT quantile_cont(funding_usd, 0.25) AS q1, quantile_cont(funding_usd, 0.5) AS q2,
+                           quantile_cont(funding_usd, 0.75) AS q3 FROM surv) e)
+"""
+
+KAPLAN_MEIER_SQL = f"""
+WITH q AS (SELECT s.*, f.quartile FROM surv s JOIN ({FUNDING_QUARTILES_SQL}) f USING (permalink)),
+c AS (SELECT quartile, duration_years AS t, count(*) AS n_t, count(*) FILTER (WHERE event = 1) AS events,
+             count(*) FILTER (WHERE event <> 1) AS censored FROM q GROUP BY 1, 2),
+r AS (SELECT *, sum(n_t) OVER (PARTITION BY quartile ORDER BY t DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk FROM c)
+SELECT quartile, t, CAST(at_risk AS BIGINT) AS at_risk, events, censored,
+  product(1 - events / at_risk) OVER (PARTITION BY quartile ORDER BY t
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM r
+"""
+
+MEDIAN_SURVIVAL_SQL = f"""
+SELECT quartile, min(t) FILTER (WHERE survival <= 0.5) AS median_years FROM ({KAPLAN_MEIER_SQL}) GROUP BY quartile
+"""
+
+
+def survival_sql(body: str) -> str:
+    """A complete reference query over the survival rows."""
+    return sql_with(("surv", SURVIVAL_DURATIONS_SQL), body=body)

@@ -227,3 +227,19 @@ UNION ALL
 SELECT 'metrics_orphan', 'monthly_metrics', CAST(count(*) AS BIGINT) FROM monthly_metrics
 WHERE startup_id IS NOT NULL AND startup_id NOT IN (SELECT startup_id FROM startups)
 """
+
+
+def sql_with(*ctes: tuple[str, str], body: str) -> str:
+    """Compose reference SQL from named common table expressions.
+
+    A body that opens with its own WITH clause has its expressions appended.
+    """
+    head = "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes)
+    stripped = body.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return head + ",\n" + stripped[4:]
+    return head + "\n" + body
+
+
+# Reference SQL: company table and panel as common table expressions.
+WAREHOUSE_CTES = (("companies", COMPANY_REGISTER_SQL), ("panel", PANEL_SQL))
