@@ -27,6 +27,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiscope.operators.modeling import sized_for_fit
+
 
 @dataclass
 class BoostedFit:
@@ -45,10 +47,13 @@ def boosting_fit(train: DataFrame, features: list[str], label: str, depth: int =
     """Gradient-boosted trees without class weights; every split child keeps ``min_leaf`` rows."""
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
         train.select(*features, F.col(label).cast("double").alias("_label")))
+    assembled = sized_for_fit(assembled, assembled.count()).persist()
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxDepth=depth, maxIter=rounds,
                         stepSize=learning_rate, minInstancesPerNode=min_leaf, maxBins=bins, seed=seed,
                         subsamplingRate=1.0, featureSubsetStrategy="all", lossType="logistic")
-    return BoostedFit(gbt.fit(assembled.persist()), list(features))
+    model = gbt.fit(assembled)
+    assembled.unpersist()
+    return BoostedFit(model, list(features))
 
 
 def tree_tables(spark: SparkSession, fit: BoostedFit, path: str) -> list[dict]:

@@ -25,6 +25,7 @@ from kpiscope.operators.ordering import asc, ordered_rank
 
 # Relative spread below which a column counts as constant when standardizing.
 CONSTANT_TOLERANCE = 1e-12
+ROWS_PER_FIT_TASK = 500_000
 
 
 def scaler_stats(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -101,6 +102,17 @@ def stratified_split(df: DataFrame, entity: str, label: str, test_share: float =
     return ranked.withColumn(out, F.col("_cr") <= limit).drop("_h", "_cr")
 
 
+def sized_for_fit(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_FIT_TASK) -> DataFrame:
+    """Coalesce a training frame to about ``rows / rows_per_task`` partitions (never more than it has).
+
+    Iterative learners run one or more jobs per iteration over the cached
+    training set; many near-empty partitions make each iteration pay task
+    overhead for nothing, while big inputs keep one task per slice of rows.
+    """
+    want = max(1, -(-rows // rows_per_task))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 @dataclass
 class LogisticFit:
     model: LogisticRegressionModel
@@ -125,10 +137,13 @@ def logistic_fit(train: DataFrame, features: list[str], label: str, c: float = 1
     weight_sum = float(sum(counts.values()))
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
         weighted_df.select(*features, F.col(label).cast("double").alias("_label"), "weight"))
+    assembled = sized_for_fit(assembled, int(weight_sum)).persist()
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="weight",
                             regParam=1.0 / (c * weight_sum), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
-    return LogisticFit(lr.fit(assembled), list(features))
+    model = lr.fit(assembled)
+    assembled.unpersist()
+    return LogisticFit(model, list(features))
 
 
 def coefficient_table(spark: SparkSession, fit: LogisticFit) -> DataFrame:

@@ -22,6 +22,7 @@ from kpiscope.operators.isolation import anomaly_scores as forest_scores
 from kpiscope.operators.ordering import asc, ordered_rank
 from kpiscope.operators.panel import RISK_FEATURES
 from kpiscope.plans import risk_models as rm
+from kpiscope.plans.concurrency import run_concurrently
 from kpiscope.plans.context import PortfolioInputs
 from kpiscope.session import checkpoint_dir, output_dir
 from kpiscope.sources import csv_sink, read_table
@@ -192,17 +193,17 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, model: str = "logist
 def _cross_validate(spark: SparkSession, model_in: DataFrame, entity: str, label: str, features: list[str],
                     model: str, k: int = 5) -> DataFrame:
     folded = cv_folds(model_in, entity, label, k).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for f in range(k):
+    fitter = boosting_fit if model == "boosting" else mdl.logistic_fit
+
+    def fold_auc(f: int):
         train = folded.where(F.col("fold") != f)
         test = folded.where(F.col("fold") == f)
-        if model == "boosting":
-            scored = boosting_fit(train, features, label).predict(test, "p")
-        else:
-            scored = mdl.logistic_fit(train, features, label).predict(test, "p")
+        scored = fitter(train, features, label).predict(test, "p")
         auc = ev.roc_auc(scored, label, "p").select(
             F.lit(f).alias("fold"), (F.col("positives") + F.col("negatives")).alias("test_rows"), "auc")
-        parts.append(auc.collect()[0])
+        return auc.collect()[0]
+
+    parts = run_concurrently([lambda f=f: fold_auc(f) for f in range(k)])
     rows = spark.createDataFrame([(int(r["fold"]), int(r["test_rows"]), r["auc"]) for r in parts],
                                  "fold int, test_rows bigint, auc double")
     stats = rows.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
@@ -244,17 +245,26 @@ def model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _global_split(spark, data_dir)
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     out_base = output_dir(spark, "model_benchmark")
-    rows = []
-    for name, fitter in (("logistic", mdl.logistic_fit), ("boosting", boosting_fit)):
+
+    def evaluate(name: str, fitter):
         scored = fitter(train, ft.GLOBAL_FEATURES, "is_failed").predict(test, "p").persist()
         held = ev.roc_auc(scored, "is_failed", "p").crossJoin(ev.brier_score(scored, "is_failed", "p"))
         ev.roc_curve(scored, "is_failed", "p").write.mode("overwrite").parquet(f"{out_base}/roc_{name}")
         ev.calibration_curve(scored, "is_failed", "p").write.mode("overwrite").parquet(
             f"{out_base}/calibration_{name}")
-        cv = _cross_validate(spark, split.drop("is_test"), "permalink", "is_failed", ft.GLOBAL_FEATURES, name)
-        cv_row = cv.agg(F.first("mean_auc").alias("m"), F.first("std_auc").alias("s")).collect()[0]
         h = held.collect()[0]
-        rows.append((name, int(h["n_rows"]), h["auc"], h["brier"], cv_row["m"], cv_row["s"]))
+        scored.unpersist()
+        return name, int(h["n_rows"]), h["auc"], h["brier"]
+
+    def cross_validated(name: str):
+        cv = _cross_validate(spark, split.drop("is_test"), "permalink", "is_failed", ft.GLOBAL_FEATURES, name)
+        r = cv.agg(F.first("mean_auc").alias("m"), F.first("std_auc").alias("s")).collect()[0]
+        return r["m"], r["s"]
+
+    models = (("logistic", mdl.logistic_fit), ("boosting", boosting_fit))
+    results = run_concurrently([lambda n=n, f=f: evaluate(n, f) for n, f in models]
+                               + [lambda n=n: cross_validated(n) for n, _ in models])
+    rows = [held + cv for held, cv in zip(results[:2], results[2:])]
     return spark.createDataFrame(rows, "model string, test_rows bigint, auc double, brier double, "
                                        "cv_auc_mean double, cv_auc_std double")
 
@@ -359,10 +369,12 @@ def portfolio_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def dataset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk method across the portfolio, US and global datasets, one row each."""
-    portfolio, _ = rm.portfolio_run(spark, data_dir)
+    portfolio, us, world = run_concurrently([lambda: rm.portfolio_run(spark, data_dir)[0],
+                                             lambda: rm.us_run(spark, data_dir),
+                                             lambda: rm.global_run(spark, data_dir)])
     return (rm.run_summary(spark, "portfolio", portfolio)
-            .unionByName(rm.run_summary(spark, "us", rm.us_run(spark, data_dir)))
-            .unionByName(rm.run_summary(spark, "global", rm.global_run(spark, data_dir))))
+            .unionByName(rm.run_summary(spark, "us", us))
+            .unionByName(rm.run_summary(spark, "global", world)))
 
 
 def flag_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ A batch is merged without a table format that supports MERGE:
    partition overwrite, so untouched months are never rewritten;
 4. a manifest records each batch as staged and then committed.
 
+Submissions are first landed once, partitioned by batch, so every merge
+reads only its own batch (partition pruning) rather than the whole input.
+
 Every step is idempotent - a later (reported_at, submission_id) always wins -
 so replaying a batch changes nothing, and a run stopped anywhere resumes
 from the manifest: committed batches are skipped, staged ones re-committed.
@@ -110,9 +113,24 @@ def reported_batches(metrics: DataFrame, first_cut: str = "2024-07-01") -> DataF
 def upsert_in_batches(spark: SparkSession, root: str, metrics: DataFrame, known_ids: DataFrame,
                       first_cut: str = "2024-07-01") -> DataFrame:
     """Merge the submissions batch by batch, in order, resuming from the manifest."""
-    tagged = reported_batches(metrics, first_cut)
-    ids = sorted(int(r["batch_id"]) for r in tagged.select("batch_id").distinct().collect())
+    landing = land_batches(spark, root, metrics, first_cut)
+    ids = sorted(int(r["batch_id"]) for r in landing.select("batch_id").distinct().collect())
     for batch_id in ids:
-        merge_batch(spark, root, batch_id, tagged.where(F.col("batch_id") == batch_id).drop("batch_id"),
+        merge_batch(spark, root, batch_id, landing.where(F.col("batch_id") == batch_id).drop("batch_id"),
                     known_ids)
     return read_panel(spark, root)
+
+
+def land_batches(spark: SparkSession, root: str, metrics: DataFrame, first_cut: str = "2024-07-01") -> DataFrame:
+    """Tag submissions with their batch and write them once, partitioned by batch.
+
+    Each merge then reads only its own batch's partition instead of scanning
+    every submission again.  A marker written after the landing completes lets
+    a resumed run reuse it.
+    """
+    landing = f"{root}/_landing"
+    if _read_or_none(spark, f"{root}/_landed", "rows long") is None:
+        tagged = reported_batches(metrics, first_cut)
+        tagged.write.mode("overwrite").partitionBy("batch_id").parquet(landing)
+        spark.createDataFrame([(0,)], "rows long").coalesce(1).write.mode("overwrite").parquet(f"{root}/_landed")
+    return spark.read.parquet(landing)
