@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiscope.functions import nan_to_null, round_half_away, safe_ratio
+from kpiscope.sources import read_partitioned
 
 # Canonical sector names, in the register's own order.
 SECTORS = ["SaaS", "FinTech", "HealthTech", "EdTech", "AgriTech", "DeepTech", "D2C", "CleanTech",
@@ -156,7 +157,7 @@ def warehouse_load(spark: SparkSession, startups: DataFrame, metrics: DataFrame,
      .option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{base}/panel"))
     quarantined_submissions(startups, metrics).write.mode("overwrite").parquet(f"{base}/quarantine")
     stored_companies = spark.read.parquet(f"{base}/companies")
-    stored_panel = spark.read.parquet(f"{base}/panel").select(*PANEL_COLUMNS)
+    stored_panel = read_partitioned(spark, f"{base}/panel").select(*PANEL_COLUMNS)
     register_views(spark, stored_companies, stored_panel)
     return stored_panel
 

@@ -20,6 +20,7 @@ from kpiscope.operators.panel import RISK_FEATURES, rolling_features
 from kpiscope.plans import risk_models as rm
 from kpiscope.plans.context import PortfolioInputs
 from kpiscope.session import output_dir
+from kpiscope.sources import read_partitioned
 from kpiscope.streaming.upsert import table_root_for
 
 MONTHS_PER_WRITE = 12
@@ -74,5 +75,5 @@ def monthly_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/flags"))
         spark.createDataFrame([(m,) for m in group], "month string").write.mode("append").parquet(
             f"{root}/_finished_months")
-    return spark.read.parquet(f"{root}/flags").select(
+    return read_partitioned(spark, f"{root}/flags").select(
         "startup_id", "month", "avg_churn", "burn_efficiency", "risk_score", "flagged")

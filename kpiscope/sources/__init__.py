@@ -9,6 +9,7 @@ from kpiscope.sources.tables import (
     US_OUTCOMES_SCHEMA,
     csv_scan,
     csv_sink,
+    read_partitioned,
     read_table,
     table_path,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "US_OUTCOMES_SCHEMA",
     "csv_scan",
     "csv_sink",
+    "read_partitioned",
     "read_table",
     "table_path",
 ]

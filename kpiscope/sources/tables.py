@@ -134,3 +134,14 @@ def csv_sink(df: DataFrame, path: str, order_by: list[Column] | None = None) ->
     """
     out = df.orderBy(*order_by) if order_by else df
     out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_cols: tuple[str, ...] = ("month",)) -> DataFrame:
+    """Read a table written with ``partitionBy``, keeping its partition columns as strings.
+
+    Partition discovery would otherwise turn values such as ``2024-01-01``
+    into dates; the data columns keep the types stored in the files.
+    """
+    inferred = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType(), True) if f.name in partition_cols else f for f in inferred]
+    return spark.read.schema(T.StructType(fields)).parquet(path)

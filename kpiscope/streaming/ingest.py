@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiscope.operators.portfolio import cash_cliff
-from kpiscope.sources import MONTHLY_METRICS_SCHEMA
+from kpiscope.sources import MONTHLY_METRICS_SCHEMA, read_partitioned
 from kpiscope.streaming.upsert import merge_batch, read_panel
 
 
@@ -55,4 +55,4 @@ def ingest_submissions(spark: SparkSession, source_dir: str, known_ids: DataFram
 
 
 def read_cash_cliff(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/cash_cliff").select("month", "danger", "critical", "reporting")
+    return read_partitioned(spark, f"{root}/cash_cliff").select("month", "danger", "critical", "reporting")

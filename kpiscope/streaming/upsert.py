@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kpiscope.operators import warehouse as wh
+from kpiscope.sources import read_partitioned
 
 MANIFEST_SCHEMA = "batch_id long, state string"
 
@@ -37,8 +38,11 @@ def table_root_for(base: str, source: str) -> str:
     return f"{base.rstrip('/')}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None,
+                  partitioned: bool = False) -> DataFrame | None:
     try:
+        if partitioned:
+            return read_partitioned(spark, path)
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
     except AnalysisException:
@@ -81,7 +85,7 @@ def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame,
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/quarantine"))
         current = current.persist()
         months = [r["month"] for r in current.select("month").distinct().collect()]
-        stored = _read_or_none(spark, f"{root}/panel")
+        stored = _read_or_none(spark, f"{root}/panel", partitioned=True)
         if stored is not None and months:
             old = stored.where(F.col("month").isin(months)).select(*wh.PANEL_COLUMNS)
             merged = old.unionByName(current).groupBy("startup_id", "month").agg(
@@ -99,7 +103,7 @@ def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame,
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/panel").select(*wh.PANEL_COLUMNS)
+    return read_partitioned(spark, f"{root}/panel").select(*wh.PANEL_COLUMNS)
 
 
 def reported_batches(metrics: DataFrame, first_cut: str = "2024-07-01") -> DataFrame:
@@ -133,4 +137,4 @@ def land_batches(spark: SparkSession, root: str, metrics: DataFrame, first_cut:
         tagged = reported_batches(metrics, first_cut)
         tagged.write.mode("overwrite").partitionBy("batch_id").parquet(landing)
         spark.createDataFrame([(0,)], "rows long").coalesce(1).write.mode("overwrite").parquet(f"{root}/_landed")
-    return spark.read.parquet(landing)
+    return read_partitioned(spark, landing, ("batch_id",)).withColumn("batch_id", F.col("batch_id").cast("long"))
