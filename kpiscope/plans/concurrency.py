@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
@@ -22,6 +23,8 @@ def run_concurrently(tasks: list[Callable[[], T]], parallelism: int | None = Non
     """Run each zero-argument task in its own driver thread; results in task order."""
     if len(tasks) <= 1:
         return [t() for t in tasks]
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=parallelism or len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        futures = [pool.submit(wrap(t)) for t in tasks]
         return [f.result() for f in futures]
