@@ -54,20 +54,28 @@ def company_register(startups: DataFrame) -> DataFrame:
                     "total_funding_inr_lakhs"))
 
 
-def current_panel(startups: DataFrame, metrics: DataFrame) -> DataFrame:
+def current_panel(startups: DataFrame, metrics: DataFrame, values: list[str] | None = None) -> DataFrame:
     """The warehouse panel: current submission per (startup_id, month).
 
     Null keys are dropped, the revision choice is a partially aggregated
     ``max_by`` on (reported_at, submission_id), and only then are companies
     missing from the register removed - so the semi join shuffles one row per
     company-month, not every raw submission.  NaN becomes NULL.
+
+    ``values`` narrows the carried value columns (default: all of them).  The
+    chosen revision does not depend on it, so a job that needs one or two
+    figures scans and shuffles only those.
     """
+    values = PANEL_VALUE_COLUMNS if values is None else [c for c in PANEL_VALUE_COLUMNS if c in values]
     keyed = metrics.where(F.col("startup_id").isNotNull() & F.col("month").isNotNull())
-    latest = keyed.groupBy("startup_id", "month").agg(
-        F.max_by(F.struct(*PANEL_VALUE_COLUMNS), F.struct("reported_at", "submission_id")).alias("_row"))
+    order = F.struct("reported_at", "submission_id")
+    carried = F.struct(*values) if values else F.struct(F.lit(0).alias("_none"))
+    latest = keyed.groupBy("startup_id", "month").agg(F.max_by(carried, order).alias("_row"))
     known = startups.select("startup_id").where(F.col("startup_id").isNotNull())
-    panel = latest.join(known, "startup_id", "left_semi").select("startup_id", "month", "_row.*")
-    return panel.withColumns({c: nan_to_null(c) for c in _DOUBLE_VALUES}).select(*PANEL_COLUMNS)
+    panel = latest.join(known, "startup_id", "left_semi").select(
+        "startup_id", "month", *[F.col(f"_row.{c}").alias(c) for c in values])
+    return panel.withColumns({c: nan_to_null(c) for c in _DOUBLE_VALUES if c in values}).select(
+        "startup_id", "month", *values)
 
 
 def quarantined_submissions(startups: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ class PortfolioInputs:
     def panel(self) -> DataFrame:
         return wh.current_panel(self.startups, self.metrics).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def panel_with(self, *values: str) -> DataFrame:
+        """A one-off panel carrying only ``values``, for jobs that need a few figures."""
+        return wh.current_panel(self.startups, self.metrics, list(values))
+
     @cached_property
     def latest(self) -> DataFrame:
         return wh.latest_health(self.panel)

@@ -77,28 +77,31 @@ def efficiency_runway_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month and sector."""
-    return PortfolioInputs(spark, data_dir).sector_revenue
+    p = PortfolioInputs(spark, data_dir)
+    return pf.sector_revenue(p.panel_with("revenue_inr_lakhs"), p.companies)
 
 
 def sector_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-aligned whole-unit revenue series per sector."""
-    return pf.sector_series(PortfolioInputs(spark, data_dir).sector_revenue)
+    p = PortfolioInputs(spark, data_dir)
+    return pf.sector_series(pf.sector_revenue(p.panel_with("revenue_inr_lakhs"), p.companies))
 
 
 def portfolio_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio-wide monthly revenue, burn and their ratio."""
-    return pf.portfolio_efficiency(PortfolioInputs(spark, data_dir).panel)
+    return pf.portfolio_efficiency(PortfolioInputs(spark, data_dir).panel_with("revenue_inr_lakhs",
+                                                                               "burn_inr_lakhs"))
 
 
 def cash_cliff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of companies under six and under three months of runway."""
-    return pf.cash_cliff(PortfolioInputs(spark, data_dir).panel)
+    return pf.cash_cliff(PortfolioInputs(spark, data_dir).panel_with("runway_months"))
 
 
 def distinct_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sectors present among reporting companies."""
     p = PortfolioInputs(spark, data_dir)
-    return pf.distinct_sectors(p.panel, p.companies)
+    return pf.distinct_sectors(p.panel_with(), p.companies)
 
 
 def flag_top_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
