@@ -108,8 +108,19 @@ def risk_band(col: Column | str, medium: float, high: float) -> Column:
             .otherwise(F.lit("low")))
 
 
+def strictly_between(col: Column | str, lo: float, hi: float) -> Column:
+    """True when lo < value < hi; both ends excluded, and a missing value is not in range."""
+    c = _c(col)
+    return c.isNotNull() & (c > F.lit(lo)) & (c < F.lit(hi))
+
+
+def blend_scores(p: Column | str, anomaly: Column | str, weight: float = 0.7) -> Column:
+    """Risk score: ``weight`` x model probability + (1 - ``weight``) x anomaly score."""
+    return F.lit(weight) * _c(p) + F.lit(1.0 - weight) * _c(anomaly)
+
+
 __all__ = [
-    "category_count", "clip", "entity_label", "indicator", "log_amount", "month_key",
+    "blend_scores", "category_count", "clip", "entity_label", "indicator", "log_amount", "month_key",
     "nan_to_null", "parse_date", "parse_number", "risk_band", "round_half_away",
-    "round_half_even", "safe_ratio", "years_between",
+    "round_half_even", "safe_ratio", "strictly_between", "years_between",
 ]

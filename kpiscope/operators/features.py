@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiscope.functions import (
-    category_count, clip, indicator, log_amount, parse_date, parse_number, years_between,
+    category_count, clip, indicator, log_amount, parse_date, parse_number, strictly_between, years_between,
 )
 from kpiscope.operators.ordering import exact_median
 from kpiscope.operators.quality import parsed_amount_sql, parsed_date_sql
@@ -105,8 +105,7 @@ def survival_durations(feats: DataFrame, snapshot: dt.date = SNAPSHOT_DATE, grac
     out = feats.where(F.col("_founded").isNotNull()).select(
         "permalink", duration.alias("duration_years"), F.col("is_failed").cast("int").alias("event"),
         F.col("_amount").alias("funding_usd"))
-    d = F.col("duration_years")
-    return out.where(d.isNotNull() & (d > 0) & (d < max_years))
+    return out.where(strictly_between("duration_years", 0.0, max_years))
 
 
 # Reference SQL (DuckDB) for the US features: ages clipped at 0, gaps filled with the clipped median.

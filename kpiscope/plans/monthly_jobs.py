@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from kpiscope.functions import blend_scores
 from kpiscope.operators.isolation import score_isolation_forest
 from kpiscope.operators.ordering import asc, desc, ordered_rank
 from kpiscope.operators.panel import RISK_FEATURES, rolling_features
@@ -45,7 +46,7 @@ def score_months(spark: SparkSession, data_dir: str, frac: float = 0.1, min_coun
     anomaly = raw.select("_row", (F.lit(0.0) if span <= 0 else (F.col("raw_score") - F.lit(lo)) / F.lit(span))
                          .alias("anomaly_score"))
     scored = (p_log.select("_row", "startup_id", "month", "p").join(anomaly, "_row", "inner")
-              .withColumn("risk_score", F.lit(blend) * F.col("p") + F.lit(1 - blend) * F.col("anomaly_score")))
+              .withColumn("risk_score", blend_scores("p", "anomaly_score", blend)))
     counts = scored.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_rank(scored, [desc("risk_score"), asc("startup_id")], ["month"], rank_col="_r")
     k = F.greatest(F.floor(F.col("_n") * F.lit(frac)), F.lit(min_count))

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiscope.functions import blend_scores
 from kpiscope.operators import evaluation as ev
 from kpiscope.operators import modeling as mdl
 from kpiscope.operators.features import GLOBAL_FEATURES, US_FEATURES, global_model_frame, us_model_frame
@@ -71,7 +72,7 @@ def run_risk_model(frame: DataFrame, entity: str, label: str, features: list[str
         extras.update(forest=(nodes, psi), raw_bounds=(bounds["lo"], bounds["hi"]))
         anomaly = min_max_scale(raw, "raw_score", "anomaly_score").select(entity, "anomaly_score")
         scored = (scored.join(anomaly, entity, "inner")
-                  .withColumn("risk_score", F.lit(blend) * F.col("p") + F.lit(1 - blend) * F.col("anomaly_score")))
+                  .withColumn("risk_score", blend_scores("p", "anomaly_score", blend)))
         score_col = "risk_score"
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     flagged = flag_top_fraction(scored, score_col, entity, frac, min_count).persist(StorageLevel.MEMORY_AND_DISK)
