@@ -73,9 +73,14 @@ def split_batch(batch: DataFrame, known_ids: DataFrame) -> tuple[DataFrame, Data
     return current, skipped
 
 
-def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame, known_ids: DataFrame) -> None:
-    """Merge one batch of raw submissions into ``root/panel``; safe to repeat."""
-    states = manifest_states(spark, root)
+def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame, known_ids: DataFrame,
+                states: dict[int, str] | None = None) -> None:
+    """Merge one batch of raw submissions into ``root/panel``; safe to repeat.
+
+    ``states`` is the manifest as read by the caller (one read for a whole run
+    of batches); it is read here when not given.
+    """
+    states = manifest_states(spark, root) if states is None else states
     if states.get(batch_id) == "committed":
         return
     staging = f"{root}/_staging/batch={batch_id}"
@@ -119,9 +124,12 @@ def upsert_in_batches(spark: SparkSession, root: str, metrics: DataFrame, known_
     """Merge the submissions batch by batch, in order, resuming from the manifest."""
     landing = land_batches(spark, root, metrics, first_cut)
     ids = sorted(int(r["batch_id"]) for r in landing.select("batch_id").distinct().collect())
+    states = manifest_states(spark, root)
+    known = known_ids.select("startup_id").where(F.col("startup_id").isNotNull()).distinct().persist()
     for batch_id in ids:
         merge_batch(spark, root, batch_id, landing.where(F.col("batch_id") == batch_id).drop("batch_id"),
-                    known_ids)
+                    known, states)
+    known.unpersist()
     return read_panel(spark, root)
 
 
