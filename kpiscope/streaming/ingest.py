@@ -30,11 +30,14 @@ def _stream(spark: SparkSession, source_dir: str, name_glob: str | None, files_p
 
 
 def ingest_submissions(spark: SparkSession, source_dir: str, known_ids: DataFrame, root: str, checkpoint: str,
-                       name_glob: str | None = None, files_per_trigger: int = 1,
+                       name_glob: str | None = None, files_per_trigger: int = 256,
                        with_cash_cliff: bool = False) -> DataFrame:
     """Run the stream over the landing folder until it is drained; returns the panel table.
 
     ``name_glob`` restricts the stream to matching file names in the folder.
+    ``files_per_trigger`` bounds each micro-batch; larger batches mean fewer
+    rewrites of the touched month partitions (the merged panel is the same
+    for any batch size).
     """
     ids = known_ids.select("startup_id").where(F.col("startup_id").isNotNull()).distinct()
 
