@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiscope.operators.modeling import sized_for_fit
+from kpiscope.session import checkpoint_dir
 
 
 @dataclass
@@ -44,13 +45,20 @@ class BoostedFit:
 
 def boosting_fit(train: DataFrame, features: list[str], label: str, depth: int = 3, rounds: int = 100,
                  learning_rate: float = 0.1, min_leaf: int = 20, bins: int = 255, seed: int = 42) -> BoostedFit:
-    """Gradient-boosted trees without class weights; every split child keeps ``min_leaf`` rows."""
+    """Gradient-boosted trees without class weights; every split child keeps ``min_leaf`` rows.
+
+    The session's shared checkpoint folder is resolved first, so MLlib
+    checkpoints the per-round predictions every ten rounds and a lost executor
+    never replays the whole boosting lineage.
+    """
+    checkpoint_dir(train.sparkSession)
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
         train.select(*features, F.col(label).cast("double").alias("_label")))
     assembled = sized_for_fit(assembled, assembled.count()).persist()
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxDepth=depth, maxIter=rounds,
                         stepSize=learning_rate, minInstancesPerNode=min_leaf, maxBins=bins, seed=seed,
-                        subsamplingRate=1.0, featureSubsetStrategy="all", lossType="logistic")
+                        subsamplingRate=1.0, featureSubsetStrategy="all", lossType="logistic",
+                        checkpointInterval=10)
     model = gbt.fit(assembled)
     assembled.unpersist()
     return BoostedFit(model, list(features))
