@@ -19,11 +19,15 @@ from pyspark.util import inheritable_thread_target
 T = TypeVar("T")
 
 
-def run_concurrently(tasks: list[Callable[[], T]], parallelism: int | None = None) -> list[T]:
-    """Run each zero-argument task in its own driver thread; results in task order."""
+def run_concurrently(tasks: list[Callable[[], T]], parallelism: int | None = None,
+                     spark: SparkSession | None = None) -> list[T]:
+    """Run each zero-argument task in its own driver thread; results in task order.
+
+    Pass ``spark`` when calling from a worker thread, which has no active session of its own.
+    """
     if len(tasks) <= 1:
         return [t() for t in tasks]
-    session = SparkSession.getActiveSession()
+    session = spark or SparkSession.getActiveSession()
     wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=parallelism or len(tasks)) as pool:
         futures = [pool.submit(wrap(t)) for t in tasks]

@@ -203,7 +203,7 @@ def _cross_validate(spark: SparkSession, model_in: DataFrame, entity: str, label
             F.lit(f).alias("fold"), (F.col("positives") + F.col("negatives")).alias("test_rows"), "auc")
         return auc.collect()[0]
 
-    parts = run_concurrently([lambda f=f: fold_auc(f) for f in range(k)])
+    parts = run_concurrently([lambda f=f: fold_auc(f) for f in range(k)], spark=spark)
     rows = spark.createDataFrame([(int(r["fold"]), int(r["test_rows"]), r["auc"]) for r in parts],
                                  "fold int, test_rows bigint, auc double")
     stats = rows.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
@@ -263,7 +263,7 @@ def model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
     models = (("logistic", mdl.logistic_fit), ("boosting", boosting_fit))
     results = run_concurrently([lambda n=n, f=f: evaluate(n, f) for n, f in models]
-                               + [lambda n=n: cross_validated(n) for n, _ in models])
+                               + [lambda n=n: cross_validated(n) for n, _ in models], spark=spark)
     rows = [held + cv for held, cv in zip(results[:2], results[2:])]
     return spark.createDataFrame(rows, "model string, test_rows bigint, auc double, brier double, "
                                        "cv_auc_mean double, cv_auc_std double")
@@ -371,7 +371,7 @@ def dataset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk method across the portfolio, US and global datasets, one row each."""
     portfolio, us, world = run_concurrently([lambda: rm.portfolio_run(spark, data_dir)[0],
                                              lambda: rm.us_run(spark, data_dir),
-                                             lambda: rm.global_run(spark, data_dir)])
+                                             lambda: rm.global_run(spark, data_dir)], spark=spark)
     return (rm.run_summary(spark, "portfolio", portfolio)
             .unionByName(rm.run_summary(spark, "us", us))
             .unionByName(rm.run_summary(spark, "global", world)))
