@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiscope.llm import lines, packing, quality, secrets, sharding, similar, tokens
+from kpiscope.llm import (benchmarks, credentials, likelihood, lines, packing, quality, sharding, similar,
+                          tokens, urls)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,7 +15,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely secrets in every document: counts, digest and spans."""
-    return secrets.scan_secrets(_table(spark, data_dir, "documents"))
+    return credentials.scan_secrets(_table(spark, data_dir, "documents"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +47,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds one training sequence."""
     return tokens.count_tokens(_table(spark, data_dir, "documents"))
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, from the listed rules or from its path template."""
+    return urls.judge_pages(_table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return benchmarks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood under a network trained on all documents."""
+    return likelihood.score_documents(_table(spark, data_dir, "documents"))
