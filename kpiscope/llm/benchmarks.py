@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import free_name, pinned
+from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 WINDOW = 5
@@ -129,6 +129,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item, unchanged."""
-    leaks = find_leaks(documents, benchmark, key, text).select(
-        F.col("doc_id").alias(free_name(documents, "leak_id"))).distinct()
+    leaks = broadcast_if_small(find_leaks(documents, benchmark, key, text).select(
+        F.col("doc_id").alias(free_name(documents, "leak_id"))).distinct())
     return documents.join(leaks, documents[key] == leaks[leaks.columns[0]], "left_anti")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import free_name, pinned
+from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 MIN_WORDS = 10
@@ -123,8 +123,9 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
 def keep_good_documents(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``documents`` that pass, with all their columns unchanged."""
     source = documents.select(F.col(host).alias("host"), F.col(text).alias("text"))
-    bad = host_verdicts(_measured(source, ["host"], "text"), "host").where("host_rejected").select(
-        F.col("host").alias(free_name(documents, "bad_host")))
+    judged = pinned(_measured(source, ["host"], "text").select("host", "base_failed"))
+    bad = broadcast_if_small(host_verdicts(judged, "host").where("host_rejected").select(
+        F.col("host").alias(free_name(documents, "bad_host"))))
     at = documents.columns.index(text)
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

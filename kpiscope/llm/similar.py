@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiscope.llm.components import components
-from kpiscope.llm.tables import free_name, pinned
+from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 # First filter: of this many n-grams one more must be shared.
@@ -81,12 +81,16 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _with_possible_partner(nodes: DataFrame) -> DataFrame:
-    """First filter: ``node`` and ``doc_id`` of nodes that share enough of their hash-ordered prefix."""
-    postings = nodes.select("node", "doc_id", "matches", F.explode("prefix").alias("gram"))
+    """First filter: ``node`` and ``doc_id`` of nodes that share enough of their hash-ordered prefix.
+
+    Postings carry the id instead of the longer node; nodes with one id are counted, and pass, together.
+    """
+    postings = nodes.select("doc_id", F.explode("prefix").alias("gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    return postings.join(shared, "gram").groupBy("node").agg(
-        F.count(F.lit(1)).alias("n"), F.first("matches").alias("matches"), F.first("doc_id").alias("doc_id")).where(
-        "n >= matches").select("node", "doc_id")
+    hits = postings.join(shared, "gram").groupBy(F.col("doc_id").alias("hit")).agg(F.count(F.lit(1)).alias("n"))
+    return nodes.select("node", "doc_id", "matches").join(
+        hits, F.col("doc_id").eqNullSafe(F.col("hit")) & (F.col("n") >= F.col("matches")), "left_semi").select(
+        "node", "doc_id")
 
 
 def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
@@ -99,7 +103,7 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame
                 [pa.array([_set_key(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                  _lists(sets)], names=["node", "n", "grams"])
 
-    ids = chosen.select(F.col("doc_id").alias("wanted"))
+    ids = broadcast_if_small(chosen.select(F.col("doc_id").alias("wanted")))
     texts = documents.join(ids, documents["doc_id"].eqNullSafe(ids["wanted"]), "left_semi").select("text")
     return texts.mapInArrow(run, "node binary, n long, grams array<long>").dropDuplicates(["node"])
 
@@ -210,6 +214,6 @@ def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80, ke
     Of repeated rows with that id one stays.  Rows with a null id or without words all stay.
     """
     classes = similarity_classes(documents, words, percent, key, text)
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias(free_name(documents, "copy_id"))).distinct()
+    later = broadcast_if_small(classes.where(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id").alias(free_name(documents, "copy_id"))).distinct())
     return documents.join(later, documents[key] == later[later.columns[0]], "left_anti")

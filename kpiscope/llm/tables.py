@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kpiscope.session import checkpoint_dir
 
+BROADCAST_ROWS = 1_000_000
+
 
 def pinned(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once to the shared checkpoint folder and read from there.
@@ -22,3 +25,12 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """``keys``, written once, and marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    For tables of a few plain columns.  Larger ones are left to an ordinary shuffled join.
+    """
+    keys = pinned(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
