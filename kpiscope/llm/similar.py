@@ -47,7 +47,7 @@ def _sets(batch_texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield from WordTable(texts, fold=True).shingle_sets(words)
 
 
-def _set_key(grams: np.ndarray) -> bytes:
+def _digest(grams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(grams.tobytes())
 
 
@@ -58,54 +58,55 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``node`` (digest of its set), ``matches``, ``prefix``."""
+    """Per document: ``doc_id``, ``n_shingles``, ``digest`` (of its set), ``matches``, ``prefix``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, matches, prefixes = [], [], [], []
+            sizes, digests, matches, prefixes = [], [], [], []
             for grams in _sets(batch.column(1), words):
                 n = len(grams)
                 want = min(1 + n // GRAMS_PER_MATCH, max(1, n))
                 sizes.append(n)
-                nodes.append(_set_key(grams))
+                digests.append(_digest(grams))
                 matches.append(want)
                 prefixes.append(grams[:_slack(n, percent) + want].copy())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(matches, pa.int32()), _lists(prefixes)],
-                names=["doc_id", "n_shingles", "node", "matches", "prefix"])
+                names=["doc_id", "n_shingles", "digest", "matches", "prefix"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
     return documents.mapInArrow(
-        run, f"doc_id {key}, n_shingles long, node binary, matches int, prefix array<long>")
+        run, f"doc_id {key}, n_shingles long, digest binary, matches int, prefix array<long>")
 
 
-def _with_possible_partner(nodes: DataFrame) -> DataFrame:
-    """First filter: ``node`` and ``doc_id`` of nodes that share enough of their hash-ordered prefix.
-
-    Postings carry the id instead of the longer node; nodes with one id are counted, and pass, together.
-    """
-    postings = nodes.select("doc_id", F.explode("prefix").alias("gram"))
+def _with_possible_partner(signed: DataFrame) -> DataFrame:
+    """First filter: one ``doc_id`` of each set that shares enough of its hash-ordered prefix."""
+    postings = signed.select("doc_id", F.explode("prefix").alias("gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     hits = postings.join(shared, "gram").groupBy(F.col("doc_id").alias("hit")).agg(F.count(F.lit(1)).alias("n"))
-    return nodes.select("node", "doc_id", "matches").join(
-        hits, F.col("doc_id").eqNullSafe(F.col("hit")) & (F.col("n") >= F.col("matches")), "left_semi").select(
-        "node", "doc_id")
+    return signed.select("doc_id", "digest", "matches").join(
+        hits, F.col("doc_id").eqNullSafe(F.col("hit")) & (F.col("n") >= F.col("matches")), "left_semi").groupBy(
+        "digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 
 def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """``node``, ``n`` and ``grams`` of the chosen nodes, from one document of each."""
+    """``node`` (a number), ``digest``, ``n`` and ``grams`` of the chosen documents.
+
+    Repeated rows give several nodes with one set, which link like any others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column(0), words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                 _lists(sets)], names=["node", "n", "grams"])
+                [pa.array([_digest(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                 _lists(sets)], names=["digest", "n", "grams"])
 
     ids = broadcast_if_small(chosen.select(F.col("doc_id").alias("wanted")))
     texts = documents.join(ids, documents["doc_id"].eqNullSafe(ids["wanted"]), "left_semi").select("text")
-    return texts.mapInArrow(run, "node binary, n long, grams array<long>").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "digest binary, n long, grams array<long>").select(
+        F.monotonically_increasing_id().alias("node"), "*")
 
 
 def _prefix_length(held_by: np.ndarray, base: int, most: int) -> tuple[int, int]:
@@ -122,10 +123,11 @@ def _prefix_length(held_by: np.ndarray, base: int, most: int) -> tuple[int, int]
 
 def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Second filter: postings ``gram``, ``node``, ``n``, ``matches``, ``own`` (n-grams held by no other set)."""
-    postings = sets.select("node", "n", F.explode("grams").alias("gram"))
+    postings = sets.select("node", F.explode("grams").alias("gram"))
     held = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
     ordered = postings.join(held, "gram").groupBy("node").agg(
-        F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("held_by", "gram"))).alias("shared"))
+        F.sort_array(F.collect_list(F.struct("held_by", "gram"))).alias("shared")).join(
+        sets.select("node", "n"), "node").select("node", "n", "shared")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,10 +148,10 @@ def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
                                                [own] * len(part))):
                     column.extend(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], pa.int64()), pa.array(out[1], pa.binary()), *(pa.array(c, pa.int64()) for c in out[2:])],
+                [pa.array(c, pa.int64()) for c in out],
                 names=["gram", "node", "n", "matches", "own"])
 
-    return ordered.mapInArrow(run, "gram long, node binary, n long, matches long, own long")
+    return ordered.mapInArrow(run, "gram long, node long, n long, matches long, own long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,14 +195,12 @@ def similarity_classes(documents: DataFrame, words: int = 4, percent: int = 85,
     """
     source = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     signed = pinned(_signatures(source, words, percent))
-    nodes = signed.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("matches").alias("matches"), F.first("prefix").alias("prefix"))
-    chosen = pinned(_with_possible_partner(nodes))
-    sets = pinned(_full_sets(source, chosen, words))
+    sets = pinned(_full_sets(source, _with_possible_partner(signed.where("n_shingles > 0")), words))
     postings = pinned(_rare_first_prefixes(sets, percent))
-    roots = components(_links(postings, sets, percent))
-    placed = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
+    roots = components(_links(postings, sets, percent)).join(sets.select("node", "digest"), "node").groupBy(
+        "digest").agg(F.min("root").alias("root"))
+    group = F.coalesce(F.col("root").cast("string").cast("binary"), F.col("digest"))
+    placed = signed.select("doc_id", "n_shingles", "digest").join(roots, "digest", "left").withColumn("root", group)
     least = placed.groupBy("root").agg(F.min("doc_id").alias("least_id"))
     alone = F.col("n_shingles") == 0
     return placed.join(least, "root").select(
