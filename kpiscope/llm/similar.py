@@ -13,7 +13,8 @@ neither of which loses a link:
 
 Sets that are equal are one node from the start.  Within large groups, nodes are first compared with
 one leader per n-gram; pairs are then listed only between nodes that are still in different
-components, so groups of copies are never expanded into all pairs.
+components and could be similar enough.  A large group whose members are just too different to link still
+costs a comparison of each such member with the others.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiscope.llm.components import components
@@ -163,26 +164,36 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links between nodes to connect all that are connected."""
-    close = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    leaders = postings.groupBy("gram").agg(
-        F.min(F.struct(F.col("own") / F.col("n"), "node", "n")).alias("leader"), F.count(F.lit(1)).alias("c")).where(
-        "c > 1").select("gram", F.col("leader.node").alias("b"), F.col("leader.n").alias("other_n"))
-    stars = postings.join(leaders, "gram").where((F.col("node") != F.col("b")) & close).select(
-        F.col("node").alias("a"), "b").distinct()
-    first = pinned(_verified(stars, sets, percent))
-    roots = components(first)
-    placed = pinned(postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+def _can_link(percent: int) -> Column:
+    """Whether two sets could be similar enough if they shared all that either shares with any other set."""
+    most = F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
+    return 100 * most >= percent * (F.col("n") + F.col("other_n") - most)
+
+
+def _apart_but_close(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes in different components whose prefixes share as many n-grams as asked for."""
     mixed = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low != high").select("gram")
     apart = placed.join(mixed, "gram")
-    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "root")))
-    rest = apart.join(other, "gram").where((F.col("node") < F.col("other_node")) & close & (
-        F.col("root") != F.col("other_root"))).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
+    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "own", "matches", "root")))
+    return apart.join(other, "gram").where(
+        (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root")) & _can_link(percent)).groupBy(
+        F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
         F.count(F.lit(1)).alias("common"), F.first(F.least("matches", "other_matches")).alias("matches")).where(
         "common >= matches").select("a", "b")
-    return first.union(_verified(rest, sets, percent))
+
+
+def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links between nodes to connect all that are connected."""
+    leaders = postings.groupBy("gram").agg(
+        F.min(F.struct(F.col("own") / F.col("n"), "node", "n", "own")).alias("leader"),
+        F.count(F.lit(1)).alias("c")).where("c > 1").select(
+        "gram", F.col("leader.node").alias("b"), F.col("leader.n").alias("other_n"), F.col("leader.own").alias("other_own"))
+    stars = postings.join(leaders, "gram").where((F.col("node") != F.col("b")) & _can_link(percent)).select(
+        F.col("node").alias("a"), "b").distinct()
+    first = pinned(_verified(stars, sets, percent))
+    placed = pinned(postings.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    return first.union(_verified(_apart_but_close(placed, percent), sets, percent))
 
 
 def similarity_classes(documents: DataFrame, words: int = 4, percent: int = 85, key: str = "doc_id",
