@@ -72,11 +72,11 @@ def roc_auc(df: DataFrame, label: str = "y", score: str = "p", buckets: int | No
     counts = score_counts(df, label, score)
     ranked = ordered_rank(counts, [asc("score")], rank_col="_r", running={"_neg_le": "neg"}, buckets=buckets)
     part = ranked.agg(
-        F.sum(F.col("pos") * (F.col("_neg_le") - F.col("neg")).cast("double")
-              + F.col("pos") * F.col("neg") * F.lit(0.5)).alias("_pairs"),
+        F.sum(F.col("pos").cast("double") * (F.col("_neg_le") - F.col("neg"))
+              + F.col("pos").cast("double") * F.col("neg") * F.lit(0.5)).alias("_pairs"),
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"))
-    pn = F.col("positives") * F.col("negatives")
+    pn = F.col("positives").cast("double") * F.col("negatives")
     auc = F.when(pn == 0, F.lit(None).cast("double")).otherwise(F.col("_pairs") / pn.cast("double"))
     return part.select(auc.alias("auc"), "positives", "negatives")
 

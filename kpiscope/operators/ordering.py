@@ -185,12 +185,14 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: list[float], partition
     """Linear-interpolated quantiles at position q x (n - 1) over non-null values.
 
     One row per group with columns ``{prefix}0``, ``{prefix}1``... in the order
-    of ``quantiles`` and ``n``.  Only the order statistics that are needed
+    of ``quantiles`` and ``n``.  Equal values are counted first, so each is ranked
+    once however often it occurs.  Only the order statistics that are needed
     leave the ranking step, so no group is ever gathered in one task.
     """
     partition_by = list(partition_by)
     vals = df.select(*partition_by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = ordered_rank(vals, [asc("_v")], partition_by, rank_col="_r", buckets=buckets)
+    tied = vals.groupBy(*partition_by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = ordered_rank(tied, [asc("_v")], partition_by, rank_col="_r", running={"_last": "_c"}, buckets=buckets)
     counts = vals.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("n"))
     joined = ranked.join(counts, partition_by, "inner") if partition_by else ranked.crossJoin(F.broadcast(counts))
     aggs = []
@@ -199,9 +201,10 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: list[float], partition
         pos = F.lit(float(q)) * (F.col("n") - 1).cast("double")
         lo = F.floor(pos) + 1
         hi = F.ceil(pos) + 1
-        keep = keep | (F.col("_r") == lo) | (F.col("_r") == hi)
-        aggs.append(F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_hi{i}"))
+        at_lo, at_hi = ((at > F.col("_last") - F.col("_c")) & (at <= F.col("_last")) for at in (lo, hi))
+        keep = keep | at_lo | at_hi
+        aggs.append(F.max(F.when(at_lo, F.col("_v"))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(at_hi, F.col("_v"))).alias(f"_hi{i}"))
         aggs.append(F.first(pos - F.floor(pos)).alias(f"_fr{i}"))
     picked = joined.where(keep).groupBy(*partition_by, "n").agg(*aggs)
     out = picked.select(*partition_by, "n", *[

@@ -79,21 +79,18 @@ def current_panel(startups: DataFrame, metrics: DataFrame, values: list[str] | N
 
 
 def quarantined_submissions(startups: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Raw submissions kept out of the panel, each with its reason.
+    """Submissions kept out of the panel, each once, with its reason: ``null key`` or ``unknown company``.
 
-    Orphans are found by anti-joining the distinct submitted company ids (a
-    partially aggregated, company-sized set) against the register, then
-    joining that id set back; adaptive skew-join handling splits a hot key.
+    The raw rows meet the register in one anti join with nothing between it and
+    the shuffle, so adaptive skew handling can split a company with many rows.
     """
-    null_key = (metrics.where(F.col("startup_id").isNull() | F.col("month").isNull())
-                .withColumn("reason", F.lit("null_key")))
-    known = startups.select("startup_id").where(F.col("startup_id").isNotNull()).distinct()
-    submitted = metrics.where(F.col("startup_id").isNotNull()).select("startup_id").distinct()
-    orphan_ids = submitted.join(known, "startup_id", "left_anti")
-    orphans = (metrics.where(F.col("month").isNotNull())
-               .join(orphan_ids, "startup_id", "left_semi")
-               .withColumn("reason", F.lit("unknown_company")))
-    return null_key.unionByName(orphans)
+    no_key = F.col("startup_id").isNull() | F.col("month").isNull()
+    known = startups.select("startup_id").where(F.col("startup_id").isNotNull())
+    unknown = metrics.where(~no_key).join(known, "startup_id", "left_anti").withColumn("reason", F.lit("unknown company"))
+    skipped = metrics.where(no_key).withColumn("reason", F.lit("null key")).unionByName(unknown)
+    doubles = [f.name for f in metrics.schema if f.dataType.simpleString() == "double"]
+    return skipped.dropDuplicates(["submission_id"]).withColumns({c: nan_to_null(c) for c in doubles}).select(
+        *metrics.columns, "reason")
 
 
 def constraint_check(startups: DataFrame, metrics: DataFrame) -> DataFrame:

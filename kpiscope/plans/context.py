@@ -1,21 +1,20 @@
 """Shared inputs of the portfolio jobs, built lazily and reused within a job.
 
-A job asks for the tables it needs; each is computed once.  The panel and
-the company-level tables are persisted because several steps of one job
-(and the ordered prefix's count/sample/rank passes) read them again; a lost
-executor only recomputes its cached blocks from lineage.
+A job asks for the tables it needs.  The panel stays a plan, so every reader
+scans only the columns it uses.  The company-level tables are written once per
+job, because the ordered prefix's count, sample and rank passes read them again.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiscope.operators import panel as panel_ops
 from kpiscope.operators import portfolio as pf
 from kpiscope.operators import warehouse as wh
+from kpiscope.session import settled
 from kpiscope.sources import read_table
 
 
@@ -40,11 +39,11 @@ class PortfolioInputs:
 
     @cached_property
     def companies(self) -> DataFrame:
-        return wh.company_register(self.startups).persist(StorageLevel.MEMORY_AND_DISK)
+        return wh.company_register(self.startups)
 
     @cached_property
     def panel(self) -> DataFrame:
-        return wh.current_panel(self.startups, self.metrics).persist(StorageLevel.MEMORY_AND_DISK)
+        return wh.current_panel(self.startups, self.metrics)
 
     def panel_with(self, *values: str) -> DataFrame:
         """A one-off panel carrying only ``values``, for jobs that need a few figures."""
@@ -56,12 +55,12 @@ class PortfolioInputs:
 
     @cached_property
     def trailing(self) -> DataFrame:
-        return panel_ops.trailing_features(self.panel).persist(StorageLevel.MEMORY_AND_DISK)
+        return panel_ops.trailing_features(self.panel).transform(settled)
 
     @cached_property
     def scores(self) -> DataFrame:
         """Fixed-formula company score (trailing churn) with the riskiest tenth flagged."""
-        return pf.standin_scores(self.trailing, self.labels).persist(StorageLevel.MEMORY_AND_DISK)
+        return pf.standin_scores(self.trailing, self.labels).transform(settled)
 
     @cached_property
     def sector_revenue(self) -> DataFrame:

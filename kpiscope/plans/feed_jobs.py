@@ -36,7 +36,7 @@ def health_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                        .alias("document")))
     ladder = pf.efficiency_ladder(p.trailing).select("startup_id", "ladder_rank")
     points = (p.scalability.join(p.scores.select("startup_id", "flagged"), "startup_id", "left")
-              .join(ladder, "startup_id", "left"))
+              .join(ladder, "startup_id", "full"))
     company = points.select(
         F.lit("company").alias("section"), F.col("startup_id").alias("item_key"),
         F.to_json(F.struct("ladder_rank", F.col("burn_efficiency").alias("efficiency"),

@@ -9,7 +9,6 @@ run resumes from the last finished group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,7 +19,7 @@ from kpiscope.operators.ordering import asc, desc, ordered_rank
 from kpiscope.operators.panel import RISK_FEATURES, rolling_features
 from kpiscope.plans import risk_models as rm
 from kpiscope.plans.context import PortfolioInputs
-from kpiscope.session import output_dir
+from kpiscope.session import output_dir, settled
 from kpiscope.sources import read_partitioned
 from kpiscope.streaming.upsert import table_root_for
 
@@ -33,8 +32,7 @@ def score_months(spark: SparkSession, data_dir: str, frac: float = 0.1, min_coun
     p = PortfolioInputs(spark, data_dir)
     run, _ = rm.portfolio_run(spark, data_dir)
     labelled = p.labels.select("startup_id")
-    rolling = rolling_features(p.panel).join(labelled, "startup_id", "left_semi").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    rolling = rolling_features(p.panel).join(labelled, "startup_id", "left_semi").transform(settled)
     model_in = (rm.prepare(rolling.select("startup_id", "month", *RISK_FEATURES), RISK_FEATURES,
                            run.extras["scaler"])
                 .withColumn("_row", F.concat_ws("|", "startup_id", "month")))
@@ -57,9 +55,10 @@ def score_months(spark: SparkSession, data_dir: str, frac: float = 0.1, min_coun
             .select("startup_id", "month", "avg_churn", "burn_efficiency", "risk_score", "flagged"))
 
 
-def _done_months(spark: SparkSession, root: str) -> set[str]:
+def _done_months(spark: SparkSession, root: str) -> set[tuple[str, str]]:
+    """Months already written, each with the mark of its content."""
     try:
-        return {r["month"] for r in spark.read.parquet(f"{root}/_finished_months").collect()}
+        return {(r["month"], r["mark"]) for r in spark.read.parquet(f"{root}/_finished_months").collect()}
     except AnalysisException:
         return set()
 
@@ -67,14 +66,16 @@ def _done_months(spark: SparkSession, root: str) -> set[str]:
 def monthly_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the riskiest tenth in every month; resumes after a stop from finished months."""
     root = table_root_for(output_dir(spark, "monthly_risk_flags"), data_dir)
-    scored = score_months(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    months = sorted(r["month"] for r in scored.select("month").distinct().collect())
-    todo = [m for m in months if m not in _done_months(spark, root)]
+    scored = score_months(spark, data_dir).transform(settled)
+    content = F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64(*scored.columns)))
+    marks = {r["month"]: r["mark"] for r in scored.groupBy("month").agg(content.alias("mark")).collect()}
+    done = _done_months(spark, root)
+    todo = [m for m in sorted(marks) if (m, marks[m]) not in done]
     for i in range(0, len(todo), MONTHS_PER_WRITE):
         group = todo[i:i + MONTHS_PER_WRITE]
         (scored.where(F.col("month").isin(group)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/flags"))
-        spark.createDataFrame([(m,) for m in group], "month string").write.mode("append").parquet(
+        spark.createDataFrame([(m, marks[m]) for m in group], "month string, mark string").write.mode("append").parquet(
             f"{root}/_finished_months")
     return read_partitioned(spark, f"{root}/flags").select(
         "startup_id", "month", "avg_churn", "burn_efficiency", "risk_score", "flagged")

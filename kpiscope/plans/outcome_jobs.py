@@ -6,7 +6,6 @@ the evaluation jobs a score that does not depend on a fitted model.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from kpiscope.operators.panel import RISK_FEATURES
 from kpiscope.plans import risk_models as rm
 from kpiscope.plans.concurrency import run_concurrently
 from kpiscope.plans.context import PortfolioInputs
-from kpiscope.session import checkpoint_dir, output_dir
+from kpiscope.session import checkpoint_dir, output_dir, settled
 from kpiscope.sources import csv_sink, read_table
 
 
@@ -120,7 +119,7 @@ def funding_features_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drivers(spark: SparkSession, frame: DataFrame, label: str, features: list[str]) -> DataFrame:
-    model_in = rm.prepare(frame, features).persist(StorageLevel.MEMORY_AND_DISK)
+    model_in = rm.prepare(frame, features).transform(settled)
     return mdl.coefficient_table(spark, mdl.logistic_fit(model_in, features, label))
 
 
@@ -192,7 +191,7 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, model: str = "logist
 
 def _cross_validate(spark: SparkSession, model_in: DataFrame, entity: str, label: str, features: list[str],
                     model: str, k: int = 5) -> DataFrame:
-    folded = cv_folds(model_in, entity, label, k).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = cv_folds(model_in, entity, label, k).transform(settled)
     fitter = boosting_fit if model == "boosting" else mdl.logistic_fit
 
     def fold_auc(f: int):
@@ -213,7 +212,7 @@ def _cross_validate(spark: SparkSession, model_in: DataFrame, entity: str, label
 def _global_split(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = ft.global_model_frame(read_table(spark, data_dir, "global_companies"))
     model_in = rm.prepare(frame, ft.GLOBAL_FEATURES)
-    return mdl.stratified_split(model_in, "permalink", "is_failed", 0.3, 42).persist(StorageLevel.MEMORY_AND_DISK)
+    return mdl.stratified_split(model_in, "permalink", "is_failed", 0.3, 42).transform(settled)
 
 
 def _boosted(spark: SparkSession, data_dir: str):
@@ -247,13 +246,12 @@ def model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     out_base = output_dir(spark, "model_benchmark")
 
     def evaluate(name: str, fitter):
-        scored = fitter(train, ft.GLOBAL_FEATURES, "is_failed").predict(test, "p").persist()
+        scored = fitter(train, ft.GLOBAL_FEATURES, "is_failed").predict(test, "p").transform(settled)
         held = ev.roc_auc(scored, "is_failed", "p").crossJoin(ev.brier_score(scored, "is_failed", "p"))
         ev.roc_curve(scored, "is_failed", "p").write.mode("overwrite").parquet(f"{out_base}/roc_{name}")
         ev.calibration_curve(scored, "is_failed", "p").write.mode("overwrite").parquet(
             f"{out_base}/calibration_{name}")
         h = held.collect()[0]
-        scored.unpersist()
         return name, int(h["n_rows"]), h["auc"], h["brier"]
 
     def cross_validated(name: str):
@@ -290,9 +288,9 @@ def approx_funding_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _survival_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
-    surv = survival_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    surv = survival_rows(spark, data_dir).transform(settled)
     q = sv.funding_quartiles(surv).select("permalink", "quartile")
-    return surv.join(q, "permalink", "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    return surv.join(q, "permalink", "inner").transform(settled)
 
 
 def kaplan_meier_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +311,7 @@ def logrank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_by_funding_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sizes, failures, median survival per quartile and the log-rank p; writes the curves."""
     rows = _survival_by_quartile(spark, data_dir)
-    curve = sv.kaplan_meier(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    curve = sv.kaplan_meier(rows).transform(settled)
     curve.write.mode("overwrite").parquet(output_dir(spark, "kaplan_meier_curves"))
     return sv.survival_summary(rows, curve, sv.logrank_test(rows, 1, 4))
 
@@ -350,14 +348,14 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score of every company's trailing features."""
     p = PortfolioInputs(spark, data_dir)
-    model_in = rm.prepare(p.trailing.select("startup_id", *RISK_FEATURES), RISK_FEATURES).persist()
+    model_in = rm.prepare(p.trailing.select("startup_id", *RISK_FEATURES), RISK_FEATURES).transform(settled)
     return forest_scores(model_in, "startup_id", RISK_FEATURES, 100, 256, 42)
 
 
 def portfolio_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score labelled companies with the blended model, flag the riskiest tenth, write reports."""
     run, frame = rm.portfolio_run(spark, data_dir)
-    scores = rm.portfolio_scores(run, frame).persist(StorageLevel.MEMORY_AND_DISK)
+    scores = rm.portfolio_scores(run, frame).transform(settled)
     base = out_dir or output_dir(spark, "portfolio_risk_scoring")
     held = run.held_out().withColumn("pred", (F.col("p") > 0.5).cast("int"))
     ev.classification_report(held, "is_at_risk", "pred").write.mode("overwrite").parquet(f"{base}/holdout_report")

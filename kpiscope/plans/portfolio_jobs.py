@@ -33,6 +33,17 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.constraint_check(p.startups, p.metrics)
 
 
+def quarantined_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI submissions that the panel leaves out because of their keys, with the reason."""
+    p = PortfolioInputs(spark, data_dir)
+    return wh.quarantined_submissions(p.startups, p.metrics)
+
+
+def rolling_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk features of every company-month over its last six reported months."""
+    return panel_ops.rolling_features(PortfolioInputs(spark, data_dir).panel)
+
+
 def latest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's most recent panel row."""
     return PortfolioInputs(spark, data_dir).latest

@@ -1,7 +1,7 @@
 """Risk-model pipelines: features -> standardize -> split -> fit -> score -> flag.
 
 One runner serves the three datasets.  The feature table is one row per
-entity and is persisted once, because the split, the fit (an MLlib job per
+entity and is written once, because the split, the fit (an MLlib job per
 L-BFGS iteration), the forest and the flagging all read it.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from kpiscope.operators.isolation import fit_isolation_forest, min_max_scale, sc
 from kpiscope.operators.ordering import flag_top_fraction
 from kpiscope.operators.panel import RISK_FEATURES, TRAILING_COLUMNS
 from kpiscope.plans.context import PortfolioInputs
+from kpiscope.session import settled
 from kpiscope.sources import read_table
 
 
@@ -58,24 +58,24 @@ def run_risk_model(frame: DataFrame, entity: str, label: str, features: list[str
                    frac: float = 0.1, min_count: int = 0, seed: int = 42, blend: float = 0.7) -> RiskRun:
     """Fit the logistic model on a stratified 70%, score every row, optionally blend
     with the isolation-forest score, and flag the top ``frac``."""
-    stats = mdl.scaler_stats(fill_zero(frame, features), features).persist()
-    model_in = prepare(frame, features, stats).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = mdl.scaler_stats(fill_zero(frame, features), features).transform(settled)
+    model_in = prepare(frame, features, stats).transform(settled)
     extras = {"scaler": stats}
-    split = mdl.stratified_split(model_in, entity, label, 0.3, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = mdl.stratified_split(model_in, entity, label, 0.3, seed).transform(settled)
     fit = mdl.logistic_fit(split.where(~F.col("is_test")), features, label)
     scored = fit.predict(split, "p")
     score_col = "p"
     if with_anomaly:
         nodes, psi = fit_isolation_forest(model_in, entity, features, 100, 256, seed)
-        raw = score_isolation_forest(model_in, entity, features, nodes, psi).persist()
+        raw = score_isolation_forest(model_in, entity, features, nodes, psi).transform(settled)
         bounds = raw.agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).collect()[0]
         extras.update(forest=(nodes, psi), raw_bounds=(bounds["lo"], bounds["hi"]))
         anomaly = min_max_scale(raw, "raw_score", "anomaly_score").select(entity, "anomaly_score")
         scored = (scored.join(anomaly, entity, "inner")
                   .withColumn("risk_score", blend_scores("p", "anomaly_score", blend)))
         score_col = "risk_score"
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    flagged = flag_top_fraction(scored, score_col, entity, frac, min_count).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = scored.transform(settled)
+    flagged = flag_top_fraction(scored, score_col, entity, frac, min_count).transform(settled)
     return RiskRun(entity, label, features, flagged, fit, score_col, extras)
 
 
@@ -87,19 +87,18 @@ def portfolio_frame(p: PortfolioInputs) -> DataFrame:
 
 def portfolio_run(spark: SparkSession, data_dir: str) -> tuple[RiskRun, DataFrame]:
     p = PortfolioInputs(spark, data_dir)
-    frame = portfolio_frame(p).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = portfolio_frame(p).transform(settled)
     model_frame = frame.select("startup_id", "is_at_risk", *RISK_FEATURES)
     return run_risk_model(model_frame, "startup_id", "is_at_risk", RISK_FEATURES, True, min_count=1), frame
 
 
 def us_run(spark: SparkSession, data_dir: str) -> RiskRun:
-    frame = us_model_frame(read_table(spark, data_dir, "us_outcomes")).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = us_model_frame(read_table(spark, data_dir, "us_outcomes")).transform(settled)
     return run_risk_model(frame, "company_id", "is_failed", US_FEATURES, True, min_count=0)
 
 
 def global_run(spark: SparkSession, data_dir: str) -> RiskRun:
-    frame = global_model_frame(read_table(spark, data_dir, "global_companies")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    frame = global_model_frame(read_table(spark, data_dir, "global_companies")).transform(settled)
     return run_risk_model(frame, "permalink", "is_failed", GLOBAL_FEATURES, False, min_count=0)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiscope.session import checkpoint_dir, output_dir
+from kpiscope.session import output_dir
 from kpiscope.sources import read_table, table_path
 from kpiscope.streaming.ingest import ingest_submissions, read_cash_cliff
 from kpiscope.streaming.upsert import read_panel, table_root_for, upsert_in_batches
@@ -26,9 +26,9 @@ def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, job: str, with_cash_cliff: bool) -> str:
     source = table_path(data_dir, "monthly_metrics")
     root = table_root_for(output_dir(spark, job), source)
-    checkpoint = table_root_for(checkpoint_dir(spark) + f"/{job}", source)
-    ingest_submissions(spark, data_dir, read_table(spark, data_dir, "startups"), root, checkpoint,
-                       name_glob="monthly_metrics*.parquet", with_cash_cliff=with_cash_cliff)
+    # The stream's progress lies beside the table it describes; the table may be a file, a folder or several files.
+    ingest_submissions(spark, f"{data_dir.rstrip('/')}/monthly_metrics*.parquet", read_table(spark, data_dir, "startups"),
+                       root, f"{root}/_progress", with_cash_cliff=with_cash_cliff)
     return root
 
 

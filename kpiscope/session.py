@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,6 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the checkpoint folder, for steps that read them several times.
+
+    Unlike a cached table they belong to this run alone, so a later run sees changed inputs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """Folder a job writes its tables to: ``spark.kpiscope.output.dir`` or the warehouse."""
     root = spark.conf.get("spark.kpiscope.output.dir", None) or (_warehouse_dir(spark) + "/kpiscope")

@@ -30,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 from kpiscope.operators import warehouse as wh
 from kpiscope.sources import read_partitioned
 
-MANIFEST_SCHEMA = "batch_id long, state string"
+MANIFEST_SCHEMA = "batch_id long, mark string, state string"
 
 
 def table_root_for(base: str, source: str) -> str:
@@ -49,20 +49,21 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None,
         return None
 
 
-def manifest_states(spark: SparkSession, root: str) -> dict[int, str]:
-    """Latest recorded state per batch id ('staged' or 'committed')."""
+def manifest_states(spark: SparkSession, root: str) -> dict[tuple[int, str], str]:
+    """Latest recorded state ('staged' or 'committed') per batch id and mark of its content."""
     m = _read_or_none(spark, f"{root}/_manifest", MANIFEST_SCHEMA)
     if m is None:
         return {}
-    states: dict[int, str] = {}
+    states: dict[tuple[int, str], str] = {}
     for r in m.collect():
-        if states.get(int(r["batch_id"])) != "committed":
-            states[int(r["batch_id"])] = r["state"]
+        batch = (int(r["batch_id"]), r["mark"])
+        if states.get(batch) != "committed":
+            states[batch] = r["state"]
     return states
 
 
-def _record(spark: SparkSession, root: str, batch_id: int, state: str) -> None:
-    spark.createDataFrame([(batch_id, state)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+def _record(spark: SparkSession, root: str, batch_id: int, mark: str, state: str) -> None:
+    spark.createDataFrame([(batch_id, mark, state)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/_manifest")
 
 
@@ -74,17 +75,19 @@ def split_batch(batch: DataFrame, known_ids: DataFrame) -> tuple[DataFrame, Data
 
 
 def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame, known_ids: DataFrame,
-                states: dict[int, str] | None = None) -> None:
+                states: dict[tuple[int, str], str] | None = None, mark: str = "") -> None:
     """Merge one batch of raw submissions into ``root/panel``; safe to repeat.
 
+    ``mark`` tells contents of one batch apart: a batch that has changed is merged again.
+
     ``states`` is the manifest as read by the caller (one read for a whole run
     of batches); it is read here when not given.
     """
     states = manifest_states(spark, root) if states is None else states
-    if states.get(batch_id) == "committed":
+    if states.get((batch_id, mark)) == "committed":
         return
     staging = f"{root}/_staging/batch={batch_id}"
-    if states.get(batch_id) != "staged":
+    if states.get((batch_id, mark)) != "staged":
         current, skipped = split_batch(batch, known_ids)
         (skipped.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/quarantine"))
@@ -100,11 +103,11 @@ def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame,
             merged = current
         merged.select(*wh.PANEL_COLUMNS).write.mode("overwrite").parquet(staging)
         current.unpersist()
-        _record(spark, root, batch_id, "staged")
+        _record(spark, root, batch_id, mark, "staged")
     staged = spark.read.parquet(staging)
     (staged.sortWithinPartitions("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(f"{root}/panel"))
-    _record(spark, root, batch_id, "committed")
+    _record(spark, root, batch_id, mark, "committed")
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -123,12 +126,13 @@ def upsert_in_batches(spark: SparkSession, root: str, metrics: DataFrame, known_
                       first_cut: str = "2024-07-01") -> DataFrame:
     """Merge the submissions batch by batch, in order, resuming from the manifest."""
     landing = land_batches(spark, root, metrics, first_cut)
-    ids = sorted(int(r["batch_id"]) for r in landing.select("batch_id").distinct().collect())
+    content = F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64("submission_id", "reported_at")))
+    marks = sorted((int(r["batch_id"]), r["mark"]) for r in landing.groupBy("batch_id").agg(content.alias("mark")).collect())
     states = manifest_states(spark, root)
     known = known_ids.select("startup_id").where(F.col("startup_id").isNotNull()).distinct().persist()
-    for batch_id in ids:
+    for batch_id, mark in marks:
         merge_batch(spark, root, batch_id, landing.where(F.col("batch_id") == batch_id).drop("batch_id"),
-                    known, states)
+                    known, states, mark)
     known.unpersist()
     return read_panel(spark, root)
 
@@ -137,12 +141,10 @@ def land_batches(spark: SparkSession, root: str, metrics: DataFrame, first_cut:
     """Tag submissions with their batch and write them once, partitioned by batch.
 
     Each merge then reads only its own batch's partition instead of scanning
-    every submission again.  A marker written after the landing completes lets
-    a resumed run reuse it.
+    every submission again.  Every run lands the submissions anew, so that late
+    ones are seen.
     """
     landing = f"{root}/_landing"
-    if _read_or_none(spark, f"{root}/_landed", "rows long") is None:
-        tagged = reported_batches(metrics, first_cut)
-        tagged.write.mode("overwrite").partitionBy("batch_id").parquet(landing)
-        spark.createDataFrame([(0,)], "rows long").coalesce(1).write.mode("overwrite").parquet(f"{root}/_landed")
+    reported_batches(metrics, first_cut).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("batch_id").parquet(landing)
     return read_partitioned(spark, landing, ("batch_id",)).withColumn("batch_id", F.col("batch_id").cast("long"))

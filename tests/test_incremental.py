@@ -72,7 +72,7 @@ def test_current_panel_keeps_latest_revision(spark):
     assert got.loc[("S2", "2024-08-01"), "revenue_inr_lakhs"] == 78.0
     assert pd.isna(got.loc[("S3", "2024-11-01"), "revenue_inr_lakhs"])
     reasons = wh.quarantined_submissions(startups, metrics).groupBy("reason").count().toPandas()
-    assert dict(zip(reasons.reason, reasons["count"])) == {"null_key": 2, "unknown_company": 1}
+    assert dict(zip(reasons.reason, reasons["count"])) == {"null key": 2, "unknown company": 1}
 
 
 def test_batch_upsert_equals_full_load_and_replays_cleanly(spark, tmp_path):
