@@ -13,8 +13,7 @@ neither of which loses a link:
 
 Sets that are equal are one node from the start.  Within large groups, nodes are first compared with
 one leader per n-gram; pairs are then listed only between nodes that are still in different
-components and could be similar enough.  A large group whose members are just too different to link still
-costs a comparison of each such member with the others.
+components, and only where their first common n-gram comes early enough in both sets.
 """
 
 from __future__ import annotations
@@ -123,7 +122,10 @@ def _prefix_length(held_by: np.ndarray, base: int, most: int) -> tuple[int, int]
 
 
 def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Second filter: postings ``gram``, ``node``, ``n``, ``matches``, ``own`` (n-grams held by no other set)."""
+    """Second filter: ``node``, ``n``, ``own`` (n-grams held by no other set), ``matches`` and ``prefix``.
+
+    ``prefix`` lists the rarest n-grams that other sets hold, after the ``own`` ones.
+    """
     postings = sets.select("node", F.explode("grams").alias("gram"))
     held = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
     ordered = postings.join(held, "gram").groupBy("node").agg(
@@ -132,27 +134,28 @@ def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
-            shared = batch.column(2)
+            rows, owns, wanted, prefixes = [], [], [], []
+            shared, sizes = batch.column(2), batch.column(1).to_pylist()
             flat, at = shared.flatten(), shared.offsets.to_numpy()
             at = at - at[0]
             held_by, grams = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-            for i, (node, n) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            for i, n in enumerate(sizes):
                 lo, hi = at[i], at[i + 1]
                 own = n - int(hi - lo)
                 base = _slack(n, percent) - own
                 if base < 0:
                     continue
                 matches, length = _prefix_length(held_by[lo:hi], base, n - _slack(n, percent))
-                part = grams[lo:min(hi, lo + length)]
-                for column, value in zip(out, (part, [node] * len(part), [n] * len(part), [matches] * len(part),
-                                               [own] * len(part))):
-                    column.extend(value)
+                rows.append(i)
+                owns.append(own)
+                wanted.append(matches)
+                prefixes.append(grams[lo:min(hi, lo + length)])
+            kept = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in out],
-                names=["gram", "node", "n", "matches", "own"])
+                [batch.column(0).take(kept), batch.column(1).take(kept), pa.array(owns, pa.int64()),
+                 pa.array(wanted, pa.int32()), _lists(prefixes)], names=["node", "n", "own", "matches", "prefix"])
 
-    return ordered.mapInArrow(run, "gram long, node long, n long, matches long, own long")
+    return ordered.mapInArrow(run, "node long, n long, own long, matches int, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,35 +167,47 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def _can_link(percent: int) -> Column:
-    """Whether two sets could be similar enough if they shared all that either shares with any other set."""
-    most = F.least(F.col("n") - F.col("own"), F.col("other_n") - F.col("other_own"))
+def _can_link(before: str, other_before: str, percent: int) -> Column:
+    """Whether two sets could be similar enough if they shared all n-grams but those counted as ``before``."""
+    most = F.least(F.col("n") - F.col(before), F.col("other_n") - F.col(other_before))
     return 100 * most >= percent * (F.col("n") + F.col("other_n") - most)
 
 
 def _apart_but_close(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes in different components whose prefixes share as many n-grams as asked for."""
-    mixed = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-        "low != high").select("gram")
-    apart = placed.join(mixed, "gram")
-    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "own", "matches", "root")))
-    return apart.join(other, "gram").where(
-        (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root")) & _can_link(percent)).groupBy(
-        F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
-        F.count(F.lit(1)).alias("common"), F.first(F.least("matches", "other_matches")).alias("matches")).where(
-        "common >= matches").select("a", "b")
+    """Pairs ``a``, ``b`` of nodes in different components whose prefixes share as many n-grams as asked for.
 
-
-def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    A pair is listed at the first n-gram that both have.  None of those before it is common, so it
+    must come early enough in both sets; this passes over nearly all pairs within a large group.
+    """
+    postings = placed.select("node", "n", "root", "own", F.posexplode("prefix").alias("at", "gram")).select(
+        "gram", "node", "n", "root", (F.col("own") + F.col("at")).alias("place")).where(
+        100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
+    mixed = postings.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
+        "low != high").select("gram")
+    apart = postings.join(mixed, "gram")
+    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "root")))
+    pairs = apart.join(other, "gram").where(
+        (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root"))
+        & _can_link("place", "other_place", percent)).select(
+        F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    left, right = (placed.select(F.col("node").alias(c), F.col("prefix").alias(f"prefix_{c}"),
+                                 F.col("matches").alias(f"matches_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").where(
+        F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b")).select("a", "b")
+
+
+def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between nodes to connect all that are connected."""
+    postings = prefixes.select("node", "n", "own", F.explode("prefix").alias("gram"))
     leaders = postings.groupBy("gram").agg(
         F.min(F.struct(F.col("own") / F.col("n"), "node", "n", "own")).alias("leader"),
         F.count(F.lit(1)).alias("c")).where("c > 1").select(
         "gram", F.col("leader.node").alias("b"), F.col("leader.n").alias("other_n"), F.col("leader.own").alias("other_own"))
-    stars = postings.join(leaders, "gram").where((F.col("node") != F.col("b")) & _can_link(percent)).select(
+    stars = postings.join(leaders, "gram").where(
+        (F.col("node") != F.col("b")) & _can_link("own", "other_own", percent)).select(
         F.col("node").alias("a"), "b").distinct()
     first = pinned(_verified(stars, sets, percent))
-    placed = pinned(postings.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    placed = pinned(prefixes.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node")))
     return first.union(_verified(_apart_but_close(placed, percent), sets, percent))
 
 
@@ -207,8 +222,8 @@ def similarity_classes(documents: DataFrame, words: int = 4, percent: int = 85,
     source = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     signed = pinned(_signatures(source, words, percent))
     sets = pinned(_full_sets(source, _with_possible_partner(signed.where("n_shingles > 0")), words))
-    postings = pinned(_rare_first_prefixes(sets, percent))
-    roots = components(_links(postings, sets, percent)).join(sets.select("node", "digest"), "node").groupBy(
+    prefixes = pinned(_rare_first_prefixes(sets, percent))
+    roots = components(_links(prefixes, sets, percent)).join(sets.select("node", "digest"), "node").groupBy(
         "digest").agg(F.min("root").alias("root"))
     group = F.coalesce(F.col("root").cast("string").cast("binary"), F.col("digest"))
     placed = signed.select("doc_id", "n_shingles", "digest").join(roots, "digest", "left").withColumn("root", group)
