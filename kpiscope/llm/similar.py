@@ -31,7 +31,7 @@ from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 # First filter: of this many n-grams one more must be shared.
-GRAMS_PER_MATCH = 25
+GRAMS_PER_MATCH = 12
 # Longest extension of a prefix, and the cost of one verification in postings read.
 MAX_MATCHES = 16
 VERIFY_COST = 50.0
@@ -80,9 +80,12 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
         run, f"doc_id {key}, n_shingles long, digest binary, matches int, prefix array<long>")
 
 
-def _with_possible_partner(signed: DataFrame) -> DataFrame:
-    """First filter: one ``doc_id`` of each set that shares enough of its hash-ordered prefix."""
-    postings = signed.select("doc_id", F.explode("prefix").alias("gram"))
+def _with_possible_partner(signed: DataFrame, prefixed: DataFrame) -> DataFrame:
+    """First filter: one ``doc_id`` of each set that shares enough of its hash-ordered prefix.
+
+    ``prefixed`` has the prefixes, which are cheaper to compute twice from the texts than to store.
+    """
+    postings = prefixed.where("n_shingles > 0").select("doc_id", F.explode("prefix").alias("gram"))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     hits = postings.join(shared, "gram").groupBy(F.col("doc_id").alias("hit")).agg(F.count(F.lit(1)).alias("n"))
     return signed.select("doc_id", "digest", "matches").join(
@@ -122,9 +125,9 @@ def _prefix_length(held_by: np.ndarray, base: int, most: int) -> tuple[int, int]
 
 
 def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Second filter: ``node``, ``n``, ``own`` (n-grams held by no other set), ``matches`` and ``prefix``.
+    """Second filter: ``node``, ``n``, ``own`` (n-grams held by no other set), ``matches``, ``length``, ``shared``.
 
-    ``prefix`` lists the rarest n-grams that other sets hold, after the ``own`` ones.
+    ``shared`` lists the other n-grams, rarest first; the first ``length`` of them belong to the prefix.
     """
     postings = sets.select("node", F.explode("grams").alias("gram"))
     held = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
@@ -134,7 +137,7 @@ def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, owns, wanted, prefixes = [], [], [], []
+            rows, owns, wanted, lengths, lists = [], [], [], [], []
             shared, sizes = batch.column(2), batch.column(1).to_pylist()
             flat, at = shared.flatten(), shared.offsets.to_numpy()
             at = at - at[0]
@@ -149,22 +152,28 @@ def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 rows.append(i)
                 owns.append(own)
                 wanted.append(matches)
-                prefixes.append(grams[lo:min(hi, lo + length)])
+                lengths.append(length)
+                lists.append(grams[lo:hi])
             kept = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(kept), batch.column(1).take(kept), pa.array(owns, pa.int64()),
-                 pa.array(wanted, pa.int32()), _lists(prefixes)], names=["node", "n", "own", "matches", "prefix"])
+                 pa.array(wanted, pa.int32()), pa.array(lengths, pa.int32()), _lists(lists)],
+                names=["node", "n", "own", "matches", "length", "shared"])
+
+    return ordered.mapInArrow(run, "node long, n long, own long, matches int, length int, shared array<long>")
 
-    return ordered.mapInArrow(run, "node long, n long, own long, matches int, prefix array<long>")
+
+def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough.  Only n-grams that several sets hold can be common."""
+    left, right = (nodes.select(*(F.col(old).alias(f"{old}_{c}") for old in ("n", "shared")), F.col("node").alias(c))
+                   for c in "ab")
+    both = F.size(F.array_intersect("shared_a", "shared_b"))
+    return pairs.join(left, "a").join(right, "b").where(
+        100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
-    both = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
+def _prefix() -> Column:
+    return F.slice("shared", F.lit(1), F.col("length"))
 
 
 def _can_link(before: str, other_before: str, percent: int) -> Column:
@@ -179,7 +188,7 @@ def _apart_but_close(placed: DataFrame, percent: int) -> DataFrame:
     A pair is listed at the first n-gram that both have.  None of those before it is common, so it
     must come early enough in both sets; this passes over nearly all pairs within a large group.
     """
-    postings = placed.select("node", "n", "root", "own", F.posexplode("prefix").alias("at", "gram")).select(
+    postings = placed.select("node", "n", "root", "own", F.posexplode(_prefix()).alias("at", "gram")).select(
         "gram", "node", "n", "root", (F.col("own") + F.col("at")).alias("place")).where(
         100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
     mixed = postings.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
@@ -190,15 +199,15 @@ def _apart_but_close(placed: DataFrame, percent: int) -> DataFrame:
         (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root"))
         & _can_link("place", "other_place", percent)).select(
         F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    left, right = (placed.select(F.col("node").alias(c), F.col("prefix").alias(f"prefix_{c}"),
+    left, right = (placed.select(F.col("node").alias(c), _prefix().alias(f"prefix_{c}"),
                                  F.col("matches").alias(f"matches_{c}")) for c in "ab")
     return pairs.join(left, "a").join(right, "b").where(
         F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("matches_a", "matches_b")).select("a", "b")
 
 
-def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Enough links between nodes to connect all that are connected."""
-    postings = prefixes.select("node", "n", "own", F.explode("prefix").alias("gram"))
+    postings = nodes.select("node", "n", "own", F.explode(_prefix()).alias("gram"))
     leaders = postings.groupBy("gram").agg(
         F.min(F.struct(F.col("own") / F.col("n"), "node", "n", "own")).alias("leader"),
         F.count(F.lit(1)).alias("c")).where("c > 1").select(
@@ -206,9 +215,10 @@ def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     stars = postings.join(leaders, "gram").where(
         (F.col("node") != F.col("b")) & _can_link("own", "other_own", percent)).select(
         F.col("node").alias("a"), "b").distinct()
-    first = pinned(_verified(stars, sets, percent))
-    placed = pinned(prefixes.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node")))
-    return first.union(_verified(_apart_but_close(placed, percent), sets, percent))
+    first = pinned(_verified(stars, nodes, percent))
+    roots = broadcast_if_small(components(first))
+    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return first.union(_verified(_apart_but_close(placed, percent), nodes, percent))
 
 
 def similarity_classes(documents: DataFrame, words: int = 4, percent: int = 85, key: str = "doc_id",
@@ -220,10 +230,11 @@ def similarity_classes(documents: DataFrame, words: int = 4, percent: int = 85,
     texts have none and stay alone.  Repeated rows are returned each, in one component.
     """
     source = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    signed = pinned(_signatures(source, words, percent))
-    sets = pinned(_full_sets(source, _with_possible_partner(signed.where("n_shingles > 0")), words))
-    prefixes = pinned(_rare_first_prefixes(sets, percent))
-    roots = components(_links(prefixes, sets, percent)).join(sets.select("node", "digest"), "node").groupBy(
+    prefixed = _signatures(source, words, percent)
+    signed = pinned(prefixed.drop("prefix"))
+    sets = pinned(_full_sets(source, _with_possible_partner(signed, prefixed), words))
+    nodes = pinned(_rare_first_prefixes(sets, percent))
+    roots = components(_links(nodes, percent)).join(sets.select("node", "digest"), "node").groupBy(
         "digest").agg(F.min("root").alias("root"))
     group = F.coalesce(F.col("root").cast("string").cast("binary"), F.col("digest"))
     placed = signed.select("doc_id", "n_shingles", "digest").join(roots, "digest", "left").withColumn("root", group)
