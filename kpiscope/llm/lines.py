@@ -1,19 +1,24 @@
 """Line deduplication: remove passages of lines that occurred before, anywhere in the corpus.
 
-Every line starts a window of three lines.  A window ends earlier once it holds more than
-``LONG_WORDS`` words, so a long passage on one or two lines counts as well.  Windows are compared by
-hash over the whole corpus; the first occurrence stays, and the lines covered by later ones go.
+Every line starts a window of three lines.  One or two lines that hold more than ``LONG_WORDS`` words are a
+window as well, so long passages on few lines count too.  Windows are compared by hash over the whole
+corpus; the first occurrence stays, and the lines covered by later ones go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONG_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _hashes(*lines: str) -> tuple[Column, Column]:
+    keys = [f"{line}.key" for line in lines]
+    return F.xxhash64(*keys).alias("key"), F.hash(*keys).alias("check")
+
+
 def _windows(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``first`` and ``last`` line, and two hashes of every complete window."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.filter(
@@ -23,14 +28,11 @@ def _windows(documents: DataFrame) -> DataFrame:
     ahead = lines.select("doc_id", "text_key", F.arrays_zip(
         "a", F.slice("a", 2, F.size("a")).alias("b"), F.slice("a", 3, F.size("a")).alias("c")).alias("three"))
     runs = ahead.select("doc_id", "text_key", F.inline_outer("three").alias("a", "b", "c"))
-    size = F.when(F.col("a.words") > LONG_WORDS, 1).when(F.col("a.words") + F.col("b.words") > LONG_WORDS, 2).when(
-        F.col("c").isNotNull(), 3)
-    second, third = (F.when(F.col("size") > i, F.col(f"{c}.key")) for i, c in ((1, "b"), (2, "c")))
-    return runs.withColumn("size", size).where("size is not null").select(
-        "doc_id", "text_key", F.col("a.line").alias("first"),
-        F.when(F.col("size") == 1, F.col("a.line")).when(F.col("size") == 2, F.col("b.line")).otherwise(
-            F.col("c.line")).alias("last"),
-        F.xxhash64("a.key", second, third).alias("key"), F.hash("a.key", second, third).alias("check"))
+    words = F.col("a.words"), F.col("a.words") + F.col("b.words")
+    ends = F.array(F.when(words[0] > LONG_WORDS, F.struct(F.col("a.line").alias("last"), *_hashes("a"))),
+                   F.when(words[1] > LONG_WORDS, F.struct(F.col("b.line").alias("last"), *_hashes("a", "b"))),
+                   F.when(F.col("c").isNotNull(), F.struct(F.col("c.line").alias("last"), *_hashes("a", "b", "c"))))
+    return runs.select("doc_id", "text_key", F.col("a.line").alias("first"), F.inline(F.array_compact(ends)))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
