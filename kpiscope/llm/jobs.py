@@ -30,8 +30,8 @@ def shard_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"))
+    """Every document's pieces and their places in training sequences of 2048 tokens, with a checksum of their ids."""
+    return packing.with_checksums(packing.pack_documents(_table(spark, data_dir, "documents")))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

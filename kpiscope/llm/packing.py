@@ -15,13 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import pinned
+from kpiscope.llm.tables import broadcast_if_small, pinned
 from kpiscope.llm.tokens import id_cache, packed, read_tokenizer
+from kpiscope.llm.words import text_slices
 
 CAPACITY = 2048
 END_ID = 0
@@ -104,33 +104,37 @@ def _pieces(documents: DataFrame, tokenizer: str | None, capacity: int) -> DataF
         words, task = id_cache(shared.value), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
-            rows, pieces, starts, lengths, sums, ranks = [], [], [], [], [], []
-            for row, text in enumerate(pc.fill_null(batch.column(1), "")):
-                ids = b"".join((*words.of(text.as_py()), end))
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    length = len(part) // 4
-                    rows.append(row)
-                    pieces.append(piece)
-                    starts.append(at // 4)
-                    lengths.append(length)
-                    sums.append(zlib.crc32(part))
-                    ranks.append(seen[length])
-                    seen[length] += 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
-                 *(pa.array(c, pa.int64()) for c in (starts, lengths, sums, [task] * len(rows), ranks))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank"])
+            for top, texts in text_slices(batch.column(1)):
+                rows, pieces, starts, lengths, ranks, parts = [], [], [], [], [], []
+                for row, text in enumerate(texts, top):
+                    ids = b"".join((*words.of(text.as_py()), end))
+                    parts.append(ids)
+                    for piece, at in enumerate(range(0, len(ids) // 4, capacity)):
+                        length = min(capacity, len(ids) // 4 - at)
+                        rows.append(row)
+                        pieces.append(piece)
+                        starts.append(at)
+                        lengths.append(length)
+                        ranks.append(seen[length])
+                        seen[length] += 1
+                bounds = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+                ids = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(parts), "<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
+                     *(pa.array(c, pa.int64()) for c in (starts, lengths)), ids,
+                     *(pa.array(c, pa.int64()) for c in ([task] * len(rows), ranks))],
+                    names=["doc_id", "piece", "start", "length", "ids", "task", "rank"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.mapInArrow(
-        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task long, rank long")
+        run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, task long, rank long")
 
 
 def pack_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None,
                    capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
 
+    ``ids`` are the piece's token ids; a sequence is those of its pieces in the order of ``offset``.
     Each document is its token ids and the id 0; only longer ones are cut, into pieces of ``capacity``.
     A null or empty text is the id 0 alone.  Repeated rows are packed each.
     """
@@ -141,7 +145,7 @@ def pack_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     before = counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     shared = documents.sparkSession.sparkContext.broadcast(plan_moves(totals, capacity))
-    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
+    ranked = pieces.join(broadcast_if_small(before), ["length", "task"]).withColumn("rank", F.col("rank") + F.col("before"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves = shared.value
@@ -152,10 +156,26 @@ def pack_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
             move = moves[order[np.searchsorted(starts[order], length * (1 << 48) + rank, side="right") - 1]]
             nth = rank - move[:, 1]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")),
+                [*(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids")),
                  pa.array(move[:, 2] + nth // move[:, 4]), pa.array(move[:, 3] + nth % move[:, 4] * length)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                names=["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInArrow(
-        place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    return ranked.select("doc_id", "piece", "start", "length", "ids", "rank").mapInArrow(
+        place, f"doc_id {kind}, piece int, start long, length long, ids array<int>, sequence_id long, offset long")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, the CRC32 of the ids as little-endian 32-bit integers, in place of ``ids``."""
+    at = pieces.columns.index("ids")
+    names = [*pieces.columns[:at], "ids_crc32", *pieces.columns[at + 1:]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds, ids = batch.column(at).offsets.to_numpy(), batch.column(at).values.to_numpy().astype("<i4", copy=False)
+            sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([sums if i == at else c for i, c in enumerate(batch.columns)], names=names)
+
+    return pieces.mapInArrow(run, ", ".join(
+        f"{name} {'long' if i == at else field.dataType.simpleString()}"
+        for i, (name, field) in enumerate(zip(names, pieces.schema))))
