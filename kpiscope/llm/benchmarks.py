@@ -3,7 +3,8 @@
 Words become templates: a number, a capitalised name inside a sentence and a unit after a number are each
 replaced by a typed placeholder; other words are lower-cased and lose the marks at their end.  Windows
 of five template words are matched by hash between documents and benchmark items.  What stood
-in the placeholders must correspond: one value of the item always to one value of the document.
+in the placeholders must correspond: one value of the item always to one value of the document.  Both are
+judged for each occurrence of an item by itself, so a document may hold it several times with other values.
 """
 
 from __future__ import annotations
@@ -102,12 +103,59 @@ def _windows(texts: DataFrame, id_name: str, chosen=None) -> DataFrame:
     return texts.mapInArrow(run, f"{id_name} {kind}, at long, key long, values array<long>, n long")
 
 
+def best_occurrence(at: np.ndarray, item_at: np.ndarray, slots: list[tuple[list, list]],
+                    size: int) -> tuple[float, float]:
+    """Share and agreement of placeholders of the occurrence that fits an item of ``size`` windows best.
+
+    Window ``item_at[i]`` of the item is window ``at[i]`` of the text; ``slots[i]`` has the placeholder values of
+    both.  Windows of one occurrence are shifted alike, up to half the item's size for words put in or left out.
+    Where an item window fits several places, that in the longest unbroken run counts.
+    """
+    order = np.lexsort((item_at, at - item_at))
+    shift, place = (at - item_at)[order], item_at[order]
+    breaks = np.flatnonzero((np.diff(shift) != 0) | (np.diff(place) != 1)) + 1
+    lengths = np.diff(np.concatenate(([0], breaks, [len(order)])))
+    run = np.repeat(lengths, lengths)
+    best = (False, 0.0, 0.0)
+    shifts, first = np.unique(shift, return_index=True)
+    for middle in shifts[np.argsort(-np.maximum.reduceat(run, first), kind="stable")]:
+        low, high = np.searchsorted(shift, (middle - size // 2, middle + size // 2 + 1))
+        if high - low < LEAST_SHARE * size:
+            continue
+        near = low + np.lexsort((np.abs(shift[low:high] - middle), -run[low:high], place[low:high]))
+        near = near[np.concatenate(([True], np.diff(place[near]) != 0))]
+        share = len(near) / size
+        if share < LEAST_SHARE:
+            continue
+        pairs = {pair for i in order[near] for pair in zip(*slots[i])}
+        same = len({theirs for theirs, _ in pairs}) / len(pairs) if pairs else 1.0
+        best = max(best, (same >= LEAST_SHARE, share, same))
+        if best == (True, 1.0, 1.0):
+            break
+    return best[1:]
+
+
+def _best_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hits = batch.column(3)
+        bounds, fields = hits.offsets.to_numpy(), hits.values
+        at, item_at = (fields.field(name).to_numpy() for name in ("at", "item_at"))
+        theirs, ours = ((c.offsets.to_numpy(), c.values.to_numpy()) for c in map(fields.field, ("item_values", "values")))
+        found = np.zeros((len(batch), 2))
+        for i, size in enumerate(batch.column(2).to_pylist()):
+            low, high = bounds[i:i + 2]
+            slots = [tuple(v[b[k]:b[k + 1]].tolist() for b, v in (theirs, ours)) for k in range(low, high)]
+            found[i] = best_occurrence(at[low:high], item_at[low:high], slots, size)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found[:, 0]), pa.array(found[:, 1])],
+                                         names=["doc_id", "item_id", "share", "same_slots"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of document and benchmark item that it holds: ``doc_id``, ``item_id``, ``share``, ``same_slots``.
 
-    ``share`` of the item's windows are in the document, and ``same_slots`` of its placeholder values have one
-    counterpart.  Items and texts with fewer than five words, null texts and null ids match nothing.  Repeated
+    One occurrence in the document has ``share`` of the item's windows, and ``same_slots`` of its placeholder
+    values have one counterpart there; the best occurrence is given.  Items and texts with fewer than five words, null texts and null ids match nothing.  Repeated
     rows with one id count as one document.
     """
     items = pinned(_windows(benchmark.select(F.col(item).alias("item_id"), F.col(item_text)), "item_id"))
@@ -116,15 +164,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     at = held.toPandas()["bit"].to_numpy()
     np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
     chosen = documents.sparkSession.sparkContext.broadcast(bits)
-    found = _windows(documents.select(F.col(key).alias("doc_id"), F.col(text)), "doc_id", chosen)
-    theirs = items.select("item_id", F.col("at").alias("item_at"), "key", F.col("values").alias("item_values"), F.col("n").alias("size"))
-    pairs = found.select("doc_id", "key", "values").join(theirs, "key").groupBy("doc_id", "item_id").agg(
-        F.countDistinct("item_at").alias("hits"), F.first("size").alias("size"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"))
-    theirs_once = F.size(F.array_distinct(F.transform("slots", lambda s: s["item_values"])))
-    same = F.when(F.size("slots") == 0, 1.0).otherwise(theirs_once / F.size("slots"))
-    return pairs.select("doc_id", "item_id", (F.col("hits") / F.col("size")).alias("share"), same.alias("same_slots")).where(
-        (F.col("share") >= LEAST_SHARE) & (F.col("same_slots") >= LEAST_SHARE) & F.col("doc_id").isNotNull())
+    # Texts that share an id are searched each for itself.
+    texts = documents.where(F.col(key).isNotNull()).select(
+        F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_key")).alias("place"), F.col(text))
+    found = _windows(texts, "place", chosen).select("place", "at", "key", "values")
+    theirs = items.where("item_id is not null").select(
+        "item_id", F.col("at").alias("item_at"), "key", F.col("values").alias("item_values"), F.col("n").alias("size"))
+    pairs = found.join(theirs, "key").groupBy("place", "item_id").agg(
+        F.first("size").alias("size"), F.collect_set(F.struct("at", "item_at", "item_values", "values")).alias("hits")).where(
+        F.size("hits") >= LEAST_SHARE * F.col("size")).select(F.col("place.id").alias("doc_id"), "item_id", "size", "hits")
+    kinds = ", ".join(f"{c} {pairs.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id"))
+    best = pairs.mapInArrow(_best_occurrences, f"{kinds}, share double, same_slots double").where(
+        (F.col("share") >= LEAST_SHARE) & (F.col("same_slots") >= LEAST_SHARE))
+    return best.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "same_slots")).alias("best")).select(
+        "doc_id", "item_id", "best.share", "best.same_slots")
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
