@@ -248,9 +248,20 @@ def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80, ke
                      text: str = "text") -> DataFrame:
     """The rows of ``documents`` without near copies: of each component the row with the smallest id stays.
 
-    Of repeated rows with that id one stays.  Rows with a null id or without words all stay.
+    Of repeated rows with that id one stays, and of different texts that share an id each is judged for itself.
+    Rows with a null id or without words all stay.
     """
-    classes = similarity_classes(documents, words, percent, key, text)
-    later = broadcast_if_small(classes.where(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias(free_name(documents, "copy_id"))).distinct())
-    return documents.join(later, documents[key] == later[later.columns[0]], "left_anti")
+    place = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_key")))
+    classes = similarity_classes(documents.select(place.alias("place"), F.col(text).alias("text")), words, percent,
+                                 "place", "text")
+    copy_id, copy_key, later = (free_name(documents, name) for name in ("copy_id", "copy_key", "later"))
+    marked = broadcast_if_small(classes.where("doc_id is not null and n_shingles > 0").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias(later), F.count(F.lit(1)).alias("c")).where(
+        F.col(later) | (F.col("c") > 1)).select(
+        F.col("doc_id.id").alias(copy_id), F.col("doc_id.text_key").alias(copy_key), later))
+    same = (documents[key] == F.col(copy_id)) & (F.xxhash64(documents[text]) == F.col(copy_key))
+    single = documents.join(marked, same, "left_anti")
+    repeated = marked.where(~F.col(later))
+    if repeated.isEmpty():
+        return single
+    return single.union(documents.join(repeated, same, "left_semi").dropDuplicates([key, text]))
