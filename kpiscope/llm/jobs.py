@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiscope.llm import (benchmarks, credentials, likelihood, lines, packing, quality, sharding, similar,
+from kpiscope.llm import (benchmarks, credentials, language, likelihood, lines, packing, quality, sharding, similar,
                           tokens, urls)
 
 
@@ -62,3 +62,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood under a network trained on all documents."""
     return likelihood.score_documents(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text, from a model fitted on three quarters of the labelled documents."""
+    documents = _table(spark, data_dir, "documents").select(
+        "doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "text", "lang")
+    model = language.fit_languages(documents.where(~F.col("held_out")))
+    return language.predict_languages(documents.drop("lang"), model)
