@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 # Bytes hashed at a time; a longer word is hashed on its own.
 HASH_BYTES = 1 << 20
 
@@ -49,13 +49,12 @@ def _power_tables() -> list[np.ndarray]:
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into slices of about ``SLICE_BYTES``; yields (first row, slice). Null is empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    sizes = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(column):
         before = sizes[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
-        yield first, column.slice(first, last - first)
+        yield first, pc.fill_null(column.slice(first, last - first).cast(pa.large_string()), "")
         first = last
 
 
