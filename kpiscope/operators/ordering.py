@@ -4,15 +4,13 @@ A window with no partition key sends every row to one task, and a window
 partitioned by a low-cardinality group (a binary label, four stages) gives
 only a handful.  Instead:
 
-1. sample the sort keys, sort the sample in Spark and freeze ``buckets - 1``
-   boundary keys as literals (they only affect balance, never results);
-2. assign each row the number of boundaries at or before it, with a binary
-   search written as nested ``CASE`` so it stays inside whole-stage codegen.
-   The last sort key is usually a unique id, so even a value shared by a third
-   of all rows is split across buckets;
-3. number rows inside ``(group, bucket)`` with an ordinary window;
-4. total rows and summed columns per ``(group, bucket)`` - a table of
-   ``groups x buckets`` rows - and add the totals of earlier buckets.
+1. Spark's range partitioning puts the rows into buckets in key order.  The last
+   sort key is usually a unique id, so even a value shared by a third of all rows
+   is split across buckets.  The bucketed rows are written once, because a second
+   evaluation could sample other boundaries;
+2. number rows inside ``(group, bucket)`` with an ordinary window;
+3. total rows and summed columns per ``(group, bucket)`` - a table of at most
+   ``groups + buckets`` rows - and add the totals of earlier buckets.
 
 Results are exact for any bucket count, which is what the tests check.
 """
@@ -26,11 +24,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiscope.session import settled
+
 # Target rows per bucket, and the most buckets one ranking uses.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
-# Sampled keys per bucket used to place boundaries.
-SAMPLE_PER_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -54,42 +52,6 @@ def desc(name: str, nulls_last: bool = True) -> SortKey:
     return SortKey(name, True, nulls_last)
 
 
-def _strictly_before(key: SortKey, bound) -> Column:
-    """Boundary value ``bound`` comes strictly before the row's value."""
-    c = F.col(key.name)
-    if bound is None:
-        return F.lit(False) if key.nulls_last else c.isNotNull()
-    cmp = (c < F.lit(bound)) if key.descending else (c > F.lit(bound))
-    return F.when(c.isNull(), F.lit(key.nulls_last)).otherwise(cmp)
-
-
-def _equal(key: SortKey, bound) -> Column:
-    c = F.col(key.name)
-    if bound is None:
-        return c.isNull()
-    return F.coalesce(c == F.lit(bound), F.lit(False))
-
-
-def _at_or_before(keys: list[SortKey], bound: tuple) -> Column:
-    """Lexicographic: the boundary tuple is at or before the row in key order."""
-    expr = F.lit(True)
-    for key, value in reversed(list(zip(keys, bound))):
-        expr = _strictly_before(key, value) | (_equal(key, value) & expr)
-    return expr
-
-
-def _bucket_expr(keys: list[SortKey], bounds: list[tuple]) -> Column:
-    """Number of boundaries at or before the row, by binary search."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_at_or_before(keys, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
 def choose_buckets(n: int, shuffle_partitions: int | None = None) -> int:
     want = math.ceil(n / ROWS_PER_BUCKET) if n > 0 else 1
     if shuffle_partitions:
@@ -97,26 +59,9 @@ def choose_buckets(n: int, shuffle_partitions: int | None = None) -> int:
     return max(1, min(MAX_BUCKETS, want))
 
 
-def _boundaries(df: DataFrame, keys: list[SortKey], buckets: int, n: int, seed: int) -> list[tuple]:
-    if buckets <= 1 or n == 0:
-        return []
-    want = SAMPLE_PER_BUCKET * buckets
-    fraction = min(1.0, 2.0 * want / n)
-    rows = (df.select(*[k.name for k in keys]).sample(False, fraction, seed)
-            .orderBy(*[k.order() for k in keys]).limit(4 * want).collect())
-    if not rows:
-        return []
-    picked: list[tuple] = []
-    for j in range(1, buckets):
-        value = tuple(rows[min(len(rows) - 1, j * len(rows) // buckets)])
-        if not picked or picked[-1] != value:
-            picked.append(value)
-    return picked
-
-
 def ordered_rank(df: DataFrame, keys: list[SortKey], partition_by: list[str] | tuple = (),
                  rank_col: str = "rank", running: dict[str, str] | None = None,
-                 buckets: int | None = None, n: int | None = None, seed: int = 17) -> DataFrame:
+                 buckets: int | None = None, n: int | None = None) -> DataFrame:
     """Add a 1-based ``rank_col`` (row number in key order within ``partition_by``).
 
     ``running`` maps output names to columns whose inclusive running sum in the
@@ -129,18 +74,17 @@ def ordered_rank(df: DataFrame, keys: list[SortKey], partition_by: list[str] | t
         n = df.count() if n is None else n
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = choose_buckets(n, parts)
-    all_keys = [asc(p, nulls_last=False) for p in partition_by] + list(keys)
-    if buckets > 1 and n is None:
-        n = df.count()
-    bounds = _boundaries(df, all_keys, buckets, n or 0, seed)
-
-    bucketed = df.withColumn("_bucket", _bucket_expr(all_keys, bounds) if bounds else F.lit(0))
+    if buckets > 1:
+        order = [F.col(p).asc_nulls_first() for p in partition_by] + [k.order() for k in keys]
+        bucketed = settled(df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id()))
+    else:
+        bucketed = df.withColumn("_bucket", F.lit(0))
     w = Window.partitionBy(*partition_by, "_bucket").orderBy(*[k.order() for k in keys])
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = bucketed.withColumn("_rn", F.row_number().over(w))
     for out, src in running.items():
         numbered = numbered.withColumn(out, F.sum(F.col(src)).over(w_run))
-    if not bounds:
+    if buckets <= 1:
         return numbered.withColumnRenamed("_rn", rank_col).drop("_bucket")
 
     totals = bucketed.groupBy(*partition_by, "_bucket").agg(

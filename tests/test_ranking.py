@@ -42,6 +42,21 @@ def test_ordered_rank_single_bucket_equals_many(spark):
     assert len(merged) == len(one) and (merged["r_one"] == merged["r_many"]).all()
 
 
+def test_a_thousand_buckets_rank_like_a_sort_in_any_direction(spark):
+    rng = np.random.default_rng(9)
+    n = 30_000
+    # A third of the rows share one value; names hold quotes and letters that JSON escapes.
+    value = np.where(rng.random(n) < 0.33, 7.25, rng.normal(size=n).round(3) * 1e-3)
+    names = np.array(['a "b"', "é\\n", "x,y", None], dtype=object)[rng.integers(0, 4, n)]
+    pdf = pd.DataFrame({"id": rng.permutation(n), "value": value, "name": names})
+    df = spark.createDataFrame(pdf, "id long, value double, name string")
+    df = df.withColumn("value", F.when(F.col("id") % 11 == 0, None).otherwise(F.col("value")))
+    pdf.loc[pdf["id"] % 11 == 0, "value"] = np.nan
+    got = ordered_rank(df, [asc("name", nulls_last=False), desc("value"), asc("id")], rank_col="r", buckets=1024)
+    want = pdf.assign(name=pdf["name"].fillna("")).sort_values(["name", "value", "id"], ascending=[True, False, True])
+    assert got.orderBy("r").toPandas()["id"].tolist() == want["id"].tolist()
+
+
 def test_flag_top_fraction_takes_exact_count_and_breaks_ties_by_key(spark):
     df, pdf = _rows(spark, n=257)
     got = flag_top_fraction(df, "score", "id", frac=0.1, min_count=1, buckets=5).toPandas()
