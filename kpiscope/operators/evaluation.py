@@ -60,25 +60,26 @@ def classification_report(df: DataFrame, label: str = "y", pred: str = "pred") -
     return out.select("row_label", "precision", "recall", "f1", F.col("support").cast("bigint"))
 
 
-def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Positives and negatives per distinct score."""
-    return df.groupBy(F.col(score).alias("score")).agg(
+def score_counts(df: DataFrame, label: str, score: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Positives and negatives per distinct score (of each group)."""
+    return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"))
 
 
-def roc_auc(df: DataFrame, label: str = "y", score: str = "p", buckets: int | None = None) -> DataFrame:
-    """Exact ROC AUC: share of (positive, negative) pairs ordered correctly, ties half."""
-    counts = score_counts(df, label, score)
-    ranked = ordered_rank(counts, [asc("score")], rank_col="_r", running={"_neg_le": "neg"}, buckets=buckets)
-    part = ranked.agg(
+def roc_auc(df: DataFrame, label: str = "y", score: str = "p", buckets: int | None = None,
+            by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact ROC AUC: share of (positive, negative) pairs ordered correctly, ties half; one row per group of ``by``."""
+    counts = score_counts(df, label, score, by)
+    ranked = ordered_rank(counts, [asc("score")], by, rank_col="_r", running={"_neg_le": "neg"}, buckets=buckets)
+    part = ranked.groupBy(*by).agg(
         F.sum(F.col("pos").cast("double") * (F.col("_neg_le") - F.col("neg"))
               + F.col("pos").cast("double") * F.col("neg") * F.lit(0.5)).alias("_pairs"),
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"))
     pn = F.col("positives").cast("double") * F.col("negatives")
     auc = F.when(pn == 0, F.lit(None).cast("double")).otherwise(F.col("_pairs") / pn.cast("double"))
-    return part.select(auc.alias("auc"), "positives", "negatives")
+    return part.select(*by, auc.alias("auc"), "positives", "negatives")
 
 
 def roc_curve(df: DataFrame, label: str = "y", score: str = "p", drop_intermediate: bool = True,

@@ -62,12 +62,13 @@ def us_model_frame(us: DataFrame, buckets: int | None = None) -> DataFrame:
                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in US_FEATURES])
 
 
-def funding_features_dates(gc: DataFrame) -> DataFrame:
-    """Resolved global companies: features from raw date text and amount text.
+def funding_features_dates(gc: DataFrame, statuses: list[str] = RESOLVED_STATUSES,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Global companies of the given statuses (resolved ones): features from raw date text and amount text.
 
-    Rows without a parsable amount or age at first funding are dropped.
+    Rows without a parsable amount or age at first funding are dropped.  ``keep`` names raw columns to carry along.
     """
-    resolved = gc.where(F.col("status").isin(RESOLVED_STATUSES))
+    resolved = gc.where(F.col("status").isin(statuses))
     founded = parse_date("founded_at")
     first = parse_date("first_funding_at")
     last = parse_date("last_funding_at")
@@ -82,7 +83,7 @@ def funding_features_dates(gc: DataFrame) -> DataFrame:
         span.alias("funding_span"),
         indicator("country_code", "USA").alias("is_usa"),
         category_count("category_list").cast("int").alias("n_categories"),
-        founded.alias("_founded"), last.alias("_last"), amount.alias("_amount"))
+        founded.alias("_founded"), last.alias("_last"), amount.alias("_amount"), *keep)
     return feats.where(F.col("log_funding").isNotNull() & F.col("age_first_funding_year").isNotNull())
 
 

@@ -146,6 +146,40 @@ def logistic_fit(train: DataFrame, features: list[str], label: str, c: float = 1
     return LogisticFit(model, list(features))
 
 
+@dataclass(frozen=True)
+class FittedScorer:
+    """A scaler and a logistic model in one: weights for features as they come, with gaps counting as 0."""
+    features: tuple[str, ...]
+    weights: tuple[float, ...]
+    intercept: float
+
+    def probability(self) -> F.Column:
+        return linear_probability(self.features, F.lit(self.intercept), [F.lit(w) for w in self.weights])
+
+
+def linear_probability(features: list[str] | tuple[str, ...], intercept: F.Column, weights: list[F.Column]) -> F.Column:
+    """Logistic function of a weighted sum of features; a missing feature counts as 0."""
+    total = intercept
+    for feature, weight in zip(features, weights):
+        total = total + weight * F.coalesce(F.col(feature).cast("double"), F.lit(0.0))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+
+
+def fit_scorer(train: DataFrame, features: list[str], label: str) -> FittedScorer:
+    """Fit scaler, class weights and logistic regression on ``train`` alone, for use on any other rows."""
+    filled = train.select(F.col(label), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
+    stats = scaler_stats(filled, features).first()
+    fixed = train.sparkSession.createDataFrame([tuple(stats)], ", ".join(f"`{c}` double" for c in stats.__fields__))
+    fit = logistic_fit(standardize(filled, features, stats=fixed), features, label)
+    weights, intercept = [], float(fit.model.intercept)
+    for feature, coefficient in fit.coefficients():
+        mean, spread = stats[f"_m_{feature}"], stats[f"_s_{feature}"]
+        constant = spread is None or spread <= CONSTANT_TOLERANCE * max(abs(mean), 1.0)
+        weights.append(0.0 if constant else coefficient / spread)
+        intercept -= weights[-1] * mean
+    return FittedScorer(tuple(features), tuple(weights), intercept)
+
+
 def coefficient_table(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     """Coefficients, most protective (lowest) first, numbered from 1 (one row per feature)."""
     rows = sorted(fit.coefficients(), key=lambda kv: (kv[1], kv[0]))

@@ -131,10 +131,14 @@ def latest_health(panel: DataFrame) -> DataFrame:
     return latest.select("startup_id", "_row.*")
 
 
+def efficiency() -> F.Column:
+    """Revenue per unit of burn of a panel row, 3 decimals; zero burn is NULL."""
+    return round_half_away(safe_ratio("revenue_inr_lakhs", "burn_inr_lakhs"), 3)
+
+
 def burn_efficiency(panel: DataFrame) -> DataFrame:
-    """Revenue per unit of burn for every company-month, 3 decimals; zero burn is NULL."""
-    eff = round_half_away(safe_ratio("revenue_inr_lakhs", "burn_inr_lakhs"), 3)
-    return panel.select("startup_id", "month", eff.alias("efficiency"))
+    """Revenue per unit of burn for every company-month."""
+    return panel.select("startup_id", "month", efficiency().alias("efficiency"))
 
 
 def register_views(spark: SparkSession, companies: DataFrame, panel: DataFrame) -> None:

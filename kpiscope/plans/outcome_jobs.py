@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from kpiscope.functions import round_half_away
 from kpiscope.operators import evaluation as ev
 from kpiscope.operators import features as ft
+from kpiscope.operators import matching as mt
 from kpiscope.operators import modeling as mdl
 from kpiscope.operators import quality as qa
 from kpiscope.operators import survival as sv
 from kpiscope.operators.boosting import boosting_fit, shap_attributions as tree_shap, shap_summary as shap_rank
 from kpiscope.operators.boosting import tree_tables
 from kpiscope.operators.isolation import anomaly_scores as forest_scores
-from kpiscope.operators.ordering import asc, ordered_rank
+from kpiscope.operators.ordering import asc, flag_top_fraction, ordered_rank
 from kpiscope.operators.panel import RISK_FEATURES
 from kpiscope.plans import risk_models as rm
 from kpiscope.plans.concurrency import run_concurrently
@@ -152,6 +153,23 @@ def outcome_risk_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored.select("permalink", "is_failed", F.col("p").alias("p_fail"), "flagged")
 
 
+def operating_company_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure probability of every company still operating, by the model of the resolved ones; riskiest tenth flagged."""
+    world = read_table(spark, data_dir, "global_companies")
+    resolved = ft.funding_features_dates(world).transform(settled)
+    scorer = mdl.fit_scorer(resolved, ft.GLOBAL_FEATURES, "is_failed")
+    operating = ft.funding_features_dates(world, ["operating"], ("name", "country_code"))
+    scored = settled(operating.select("permalink", "name", "country_code", scorer.probability().alias("p_fail")))
+    return flag_top_fraction(scored, "p_fail", "permalink", 0.1, 0)
+
+
+def outcome_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each US company, its namesakes among the resolved US companies of the global set."""
+    world = read_table(spark, data_dir, "global_companies").where(F.col("country_code") == "USA")
+    return mt.outcome_set_overlap(read_table(spark, data_dir, "us_outcomes"),
+                                  ft.funding_features_dates(world, keep=("name", "city")))
+
+
 def cv_folds(frame: DataFrame, entity: str, label: str, k: int = 5) -> DataFrame:
     """Stratified, unshuffled folds: class rows in key order fill folds in blocks.
 
@@ -189,6 +207,12 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, model: str = "logist
     return _cross_validate(spark, model_in, "permalink", "is_failed", ft.GLOBAL_FEATURES, model)
 
 
+def us_cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validated AUC of the US failure model."""
+    frame = ft.us_model_frame(read_table(spark, data_dir, "us_outcomes"))
+    return _cross_validate(spark, rm.prepare(frame, ft.US_FEATURES), "company_id", "is_failed", ft.US_FEATURES, "logistic")
+
+
 def _cross_validate(spark: SparkSession, model_in: DataFrame, entity: str, label: str, features: list[str],
                     model: str, k: int = 5) -> DataFrame:
     folded = cv_folds(model_in, entity, label, k).transform(settled)
@@ -227,6 +251,14 @@ def boosted_failure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.predict(split, "p_boost").select("permalink", "is_failed", "is_test", "p_boost")
 
 
+def global_intervention_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net value of an intervention programme at each flagging share, by the boosted model's probabilities."""
+    scored = settled(boosted_failure_scores(spark, data_dir))
+    curve = settled(ev.intervention_curve(scored, "permalink", "is_failed", "p_boost"))
+    best = ev.best_threshold(curve).select(F.col("flag_pct").alias("_best"))
+    return curve.crossJoin(F.broadcast(best)).withColumn("is_best", F.col("flag_pct") == F.col("_best")).drop("_best")
+
+
 def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per held-out company and feature: TreeSHAP attribution of the boosted log-odds."""
     split, fit = _boosted(spark, data_dir)
@@ -365,6 +397,17 @@ def portfolio_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     return scores
 
 
+def portfolio_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report and AUC of the portfolio's logistic model on the companies it was not fitted on."""
+    run, _ = rm.portfolio_run(spark, data_dir)
+    held = run.held_out().withColumn("pred", (F.col("p") > 0.5).cast("int"))
+    report = ev.classification_report(held, "is_at_risk", "pred")
+    names = F.create_map(F.lit("0"), F.lit("healthy/struggling"), F.lit("1"), F.lit("at_risk"))
+    return report.crossJoin(F.broadcast(run.held_out_auc().select("auc"))).select(
+        F.coalesce(F.try_element_at(names, "row_label"), "row_label").alias("row_label"), "precision", "recall",
+        "f1", "support", "auc")
+
+
 def dataset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk method across the portfolio, US and global datasets, one row each."""
     portfolio, us, world = run_concurrently([lambda: rm.portfolio_run(spark, data_dir)[0],

@@ -7,13 +7,17 @@ under :func:`kpiscope.session.output_dir`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiscope.operators import panel as panel_ops
 from kpiscope.operators import portfolio as pf
+from kpiscope.operators import reporting as rp
 from kpiscope.operators import warehouse as wh
 from kpiscope.plans.context import PortfolioInputs
 from kpiscope.session import output_dir
+from kpiscope.sources import csv_scan, csv_sink
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -194,3 +198,21 @@ def insights_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insights-dashboard headline figures."""
     p = PortfolioInputs(spark, data_dir)
     return pf.insights_summary(pf.revenue_concentration(p.latest), pf.cash_cliff(p.panel), p.sector_risk_return)
+
+
+def reporting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each company reports: months skipped and revised, delay and missing values."""
+    p = PortfolioInputs(spark, data_dir)
+    return rp.reporting_scorecard(p.companies, p.metrics)
+
+
+def portfolio_csv_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all company-months with company attributes as CSV, and return what the files hold.
+
+    Every run writes a folder of its own, unless ``out_dir`` names one.
+    """
+    p = PortfolioInputs(spark, data_dir)
+    extract = rp.company_month_extract(p.companies, p.panel)
+    path = out_dir or f"{output_dir(spark, 'portfolio_csv_extract')}/{uuid.uuid4().hex}"
+    csv_sink(extract, path)
+    return csv_scan(spark, path, extract.schema)

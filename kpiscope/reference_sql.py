@@ -11,9 +11,11 @@ from __future__ import annotations
 from kpiscope.operators import evaluation as ev
 from kpiscope.operators import features as ft
 from kpiscope.operators import modeling as mdl
+from kpiscope.operators import matching as mt
 from kpiscope.operators import panel as pn
 from kpiscope.operators import portfolio as pf
 from kpiscope.operators import quality as qa
+from kpiscope.operators import reporting as rp
 from kpiscope.operators import survival as sv
 from kpiscope.operators import warehouse as wh
 from kpiscope.operators.panel import RISK_FEATURES
@@ -90,5 +92,8 @@ def reference_queries() -> dict[str, str]:
         "standardize_features": _labelled(mdl.standardize_sql(RISK_FEATURES)),
         "metrics_upsert": wh.PANEL_SQL,
         "submission_stream_ingest": wh.PANEL_SQL,
+        "reporting_scorecard": _warehouse(rp.REPORTING_SCORECARD_SQL),
+        "portfolio_csv_extract": _warehouse(rp.COMPANY_MONTH_EXTRACT_SQL),
+        "outcome_set_overlap": mt.outcome_set_overlap_sql(ft.GLOBAL_FEATURES_SQL),
         "cash_cliff_stream": p(pf.CASH_CLIFF_SQL),
     }

@@ -2,6 +2,7 @@
 
 from kpiscope.sources.tables import (
     GLOBAL_COMPANIES_SCHEMA,
+    HEALTH_ASSESSMENTS_SCHEMA,
     HEALTH_LABELS_SCHEMA,
     MONTHLY_METRICS_SCHEMA,
     SCHEMAS,
@@ -16,6 +17,7 @@ from kpiscope.sources.tables import (
 
 __all__ = [
     "GLOBAL_COMPANIES_SCHEMA",
+    "HEALTH_ASSESSMENTS_SCHEMA",
     "HEALTH_LABELS_SCHEMA",
     "MONTHLY_METRICS_SCHEMA",
     "SCHEMAS",

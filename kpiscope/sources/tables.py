@@ -27,6 +27,14 @@ HEALTH_LABELS_SCHEMA = T.StructType([
     T.StructField("assessed_at", T.TimestampType()),
 ])
 
+HEALTH_ASSESSMENTS_SCHEMA = T.StructType([
+    T.StructField("assessment_id", T.LongType()),
+    T.StructField("startup_id", T.StringType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("archetype", T.StringType()),
+    T.StructField("assessed_at", T.TimestampType()),
+])
+
 MONTHLY_METRICS_SCHEMA = T.StructType([
     T.StructField("submission_id", T.LongType()),
     T.StructField("startup_id", T.StringType()),
@@ -88,6 +96,7 @@ GLOBAL_COMPANIES_SCHEMA = T.StructType([
 SCHEMAS = {
     "startups": STARTUPS_SCHEMA,
     "health_labels": HEALTH_LABELS_SCHEMA,
+    "health_assessments": HEALTH_ASSESSMENTS_SCHEMA,
     "monthly_metrics": MONTHLY_METRICS_SCHEMA,
     "us_outcomes": US_OUTCOMES_SCHEMA,
     "global_companies": GLOBAL_COMPANIES_SCHEMA,
@@ -115,25 +124,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str, nan_as_null: bool
     return _nan_to_null(df) if nan_as_null else df
 
 
+# Quotes are doubled, outer spaces belong to the text, and only a line feed ends a row.
+_CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False}
+# A file with line breaks inside text is read by one task, so files are kept to this many rows.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV with a header row; an empty field is missing.
+    """Read a CSV with a header row; an empty field is missing, and text may hold line breaks.
 
     With no schema the types are inferred, which costs an extra pass and is
     meant for audits; production jobs pass the schema.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, order_by: list[Column] | None = None) -> None:
-    """Write a CSV with a header; ``order_by`` gives a globally sorted output.
+    """Write a CSV with a header that :func:`csv_scan` reads back unchanged.
 
-    The sort is a range-partitioned shuffle, so part files come out in order
-    without gathering rows in one task.
+    ``order_by`` gives a globally sorted output.  The sort is a range-partitioned
+    shuffle, so part files come out in order without gathering rows in one task.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").options(**_CSV_OPTIONS, quoteAll=False, escapeQuotes=True,
+                                         maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, partition_cols: tuple[str, ...] = ("month",)) -> DataFrame:
