@@ -96,32 +96,25 @@ def quarantined_submissions(startups: DataFrame, metrics: DataFrame) -> DataFram
 def constraint_check(startups: DataFrame, metrics: DataFrame) -> DataFrame:
     """Count raw rows that break the warehouse constraints, one row per check.
 
-    Every count is an aggregate over per-key counts, so hot keys are combined
-    map-side and no raw row is joined.
+    Each table is read once and reduced to counts per key on the map side, so
+    hot keys are combined early and no raw row is joined.
     """
-    s_keys = startups.groupBy("startup_id").agg(F.count(F.lit(1)).alias("rows"))
-    s_dup = s_keys.where(F.col("startup_id").isNotNull() & (F.col("rows") > 1)).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
-    s_null_name = startups.agg(F.count_if(F.col("name").isNull()).alias("v"))
-    m_null = metrics.agg(F.count_if(F.col("startup_id").isNull() | F.col("month").isNull()).alias("v"))
-    m_keys = (metrics.where(F.col("startup_id").isNotNull() & F.col("month").isNotNull())
-              .groupBy("startup_id", "month").agg(F.count(F.lit(1)).alias("rows")))
-    m_dup = m_keys.where(F.col("rows") > 1).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
-    per_company = (metrics.where(F.col("startup_id").isNotNull())
-                   .groupBy("startup_id").agg(F.count(F.lit(1)).alias("rows")))
-    known = startups.select("startup_id").where(F.col("startup_id").isNotNull())
-    m_orphan = per_company.join(known, "startup_id", "left_anti").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
-
-    def row(df: DataFrame, check: str, table: str) -> DataFrame:
-        return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                         F.col("v").cast("bigint").alias("violations"))
-
-    return (row(s_dup, "startups_duplicate_key", "startups")
-            .unionByName(row(s_null_name, "startups_null_name", "startups"))
-            .unionByName(row(m_null, "metrics_null_key", "monthly_metrics"))
-            .unionByName(row(m_dup, "metrics_duplicate_key", "monthly_metrics"))
-            .unionByName(row(m_orphan, "metrics_orphan", "monthly_metrics")))
+    has_id, rows = F.col("startup_id").isNotNull(), F.col("rows")
+    registered = startups.groupBy("startup_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.isnull("name")).alias("unnamed"))
+    companies = registered.agg(F.sum(F.when(has_id & (rows > 1), rows)).alias("startups_duplicate_key"),
+                               F.sum("unnamed").alias("startups_null_name"))
+    known = registered.where(has_id).select("startup_id", F.lit(True).alias("known"))
+    keys = metrics.groupBy("startup_id", "month").agg(F.count(F.lit(1)).alias("rows")).join(known, "startup_id", "left")
+    whole = has_id & F.col("month").isNotNull()
+    submissions = keys.agg(F.sum(F.when(~whole, rows)).alias("metrics_null_key"),
+                           F.sum(F.when(whole & (rows > 1), rows)).alias("metrics_duplicate_key"),
+                           F.sum(F.when(has_id & F.col("known").isNull(), rows)).alias("metrics_orphan"))
+
+    def checks(counts: DataFrame, table: str) -> DataFrame:
+        return counts.unpivot([], counts.columns, "check_name", "violations").select(
+            "check_name", F.lit(table).alias("table_name"), F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+
+    return checks(companies, "startups").unionByName(checks(submissions, "monthly_metrics"))
 
 
 def latest_health(panel: DataFrame) -> DataFrame:

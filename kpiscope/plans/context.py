@@ -1,7 +1,7 @@
 """Shared inputs of the portfolio jobs, built lazily and reused within a job.
 
-A job asks for the tables it needs.  The panel stays a plan, so every reader
-scans only the columns it uses.  The company-level tables are written once per
+A job asks for the tables it needs.  The panel stays a plan, so a single reader
+scans only the columns it uses; a job with several readers writes it once.  The company-level tables are written once per
 job, because the ordered prefix's count, sample and rank passes read them again.
 """
 
@@ -21,9 +21,10 @@ from kpiscope.sources import read_table
 class PortfolioInputs:
     """Raw tables of one data folder and the warehouse tables derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, panel_readers: int = 1):
         self.spark = spark
         self.data_dir = data_dir
+        self.panel_readers = panel_readers
 
     @cached_property
     def startups(self) -> DataFrame:
@@ -43,7 +44,8 @@ class PortfolioInputs:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return wh.current_panel(self.startups, self.metrics)
+        panel = wh.current_panel(self.startups, self.metrics)
+        return settled(panel) if self.panel_readers > 1 else panel
 
     def panel_with(self, *values: str) -> DataFrame:
         """A one-off panel carrying only ``values``, for jobs that need a few figures."""

@@ -19,7 +19,7 @@ from kpiscope.plans.context import PortfolioInputs
 
 def health_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio-health feed: sector series, efficiency, quadrant points and headline stats."""
-    p = PortfolioInputs(spark, data_dir)
+    p = PortfolioInputs(spark, data_dir, panel_readers=4)
     series = pf.sector_series(p.sector_revenue)
     ser_doc = series.agg(F.first("months").alias("months"),
                          F.array_sort(F.collect_list("sector")).alias("sectors"),
@@ -48,7 +48,7 @@ def health_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fund-insights feed: Pareto curve, cash cliff, sector risk-return, stage efficiency, stats."""
-    p = PortfolioInputs(spark, data_dir)
+    p = PortfolioInputs(spark, data_dir, panel_readers=4)
     cliff = pf.cash_cliff(p.panel).agg(
         F.array_sort(F.collect_list(F.struct("month", "danger", "critical"))).alias("_c"))
     cliff = cliff.select(F.transform("_c", lambda s: s["month"]).alias("months"),

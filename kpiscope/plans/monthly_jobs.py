@@ -3,8 +3,10 @@
 The models are fitted once on the latest-month features (as in the portfolio
 scoring job); the same scaler, logistic model and forest then score each
 company-month's six-row rolling features.  Flags are written partitioned by
-month in groups of months, with a manifest of finished months, so a stopped
-run resumes from the last finished group.
+month in groups of months.  Every finished month records a fingerprint of the
+inputs, and only the last one counts, so a stopped run resumes from the last
+finished group, unchanged inputs cost no new fit, and an undone correction
+brings the first flags back.
 """
 
 from __future__ import annotations
@@ -55,27 +57,42 @@ def score_months(spark: SparkSession, data_dir: str, frac: float = 0.1, min_coun
             .select("startup_id", "month", "avg_churn", "burn_efficiency", "risk_score", "flagged"))
 
 
-def _done_months(spark: SparkSession, root: str) -> set[tuple[str, str]]:
-    """Months already written, each with the mark of its content."""
+def _fingerprint(p: PortfolioInputs) -> str:
+    """Tells different panels and labels apart, whatever order their rows come in."""
+    parts = [df.agg(F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns)))).first()[0]
+             for df in (p.panel, p.labels.dropDuplicates())]
+    return "-".join(parts)
+
+
+def _finished(spark: SparkSession, root: str) -> dict[str, str]:
+    """The fingerprint of the inputs that each month's flags were made from."""
     try:
-        return {(r["month"], r["mark"]) for r in spark.read.parquet(f"{root}/_finished_months").collect()}
+        return {r["month"]: r["mark"] for r in read_partitioned(spark, f"{root}/_finished").collect()}
     except AnalysisException:
-        return set()
+        return {}
+
+
+def _record(spark: SparkSession, root: str, months: list[str], mark: str) -> None:
+    (spark.createDataFrame([(m, mark) for m in months], "month string, mark string").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/_finished"))
 
 
 def monthly_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the riskiest tenth in every month; resumes after a stop from finished months."""
     root = table_root_for(output_dir(spark, "monthly_risk_flags"), data_dir)
-    scored = score_months(spark, data_dir).transform(settled)
-    content = F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64(*scored.columns)))
-    marks = {r["month"]: r["mark"] for r in scored.groupBy("month").agg(content.alias("mark")).collect()}
-    done = _done_months(spark, root)
-    todo = [m for m in sorted(marks) if (m, marks[m]) not in done]
+    p = PortfolioInputs(spark, data_dir)
+    mark = _fingerprint(p)
+    months = sorted(r["month"] for r in p.panel_with().join(p.labels, "startup_id", "left_semi")
+                    .select("month").distinct().collect())
+    finished = _finished(spark, root)
+    todo = [m for m in months if finished.get(m) != mark]
+    scored = score_months(spark, data_dir).transform(settled) if todo else None
     for i in range(0, len(todo), MONTHS_PER_WRITE):
         group = todo[i:i + MONTHS_PER_WRITE]
+        # Until its flags are written, a month belongs to no inputs.
+        _record(spark, root, group, "unfinished")
         (scored.where(F.col("month").isin(group)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/flags"))
-        spark.createDataFrame([(m, marks[m]) for m in group], "month string, mark string").write.mode("append").parquet(
-            f"{root}/_finished_months")
-    return read_partitioned(spark, f"{root}/flags").select(
+        _record(spark, root, group, mark)
+    return read_partitioned(spark, f"{root}/flags").where(F.col("month").isin(months)).select(
         "startup_id", "month", "avg_churn", "burn_efficiency", "risk_score", "flagged")

@@ -6,6 +6,8 @@ the evaluation jobs a score that does not depend on a fitted model.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,10 +138,26 @@ def global_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drivers(spark, frame, "is_failed", ft.GLOBAL_FEATURES)
 
 
-def outcome_risk_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """US risk model: logistic and anomaly scores blended, riskiest tenth flagged."""
+def _write_reports(base: str, reports: dict[str, DataFrame]) -> None:
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{base}/{name}")
+
+
+def outcome_risk_ages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """US risk model: logistic and anomaly scores blended, riskiest tenth flagged.
+
+    Writes the data audit (missing values, negative ages, label balance) and the model's reports (held-out and
+    cross-validated AUC, classification report, flag quality) as one table each.
+    """
     us = read_table(spark, data_dir, "us_outcomes")
+    base = out_dir or output_dir(spark, "outcome_risk_ages")
+    _write_reports(base, {"missingness": missingness_report(spark, data_dir), "negative_ages": negative_age_rows(spark, data_dir),
+                          "label_balance": label_balance(spark, data_dir)})
     run = rm.us_run(spark, data_dir)
+    held = run.held_out().withColumn("pred", (F.col("p") > 0.5).cast("int"))
+    _write_reports(base, {"holdout_auc": run.held_out_auc(), "cross_validated_auc": us_cross_validated_auc(spark, data_dir),
+                          "holdout_report": ev.classification_report(held, "is_failed", "pred"),
+                          "flag_quality": ev.flag_quality(run.scored, "is_failed", "flagged")})
     exact = ft.funding_features_ages(us).select("company_id", "log_funding")
     return (run.scored.select("company_id", "is_failed", F.col("p").alias("p_fail"), "anomaly_score",
                               "risk_score", "flagged")
@@ -147,9 +165,16 @@ def outcome_risk_ages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("company_id", "is_failed", "log_funding", "p_fail", "anomaly_score", "risk_score", "flagged"))
 
 
-def outcome_risk_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global risk model: logistic probability alone, top decile flagged."""
+def outcome_risk_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Global risk model: logistic probability alone, top decile flagged.
+
+    Writes held-out and cross-validated AUC, flag quality and the coefficients, lowest first, as one table each.
+    """
     run = rm.global_run(spark, data_dir)
+    _write_reports(out_dir or output_dir(spark, "outcome_risk_dates"), {
+        "holdout_auc": run.held_out_auc(), "cross_validated_auc": cross_validated_auc(spark, data_dir),
+        "flag_quality": ev.flag_quality(run.scored, "is_failed", "flagged"),
+        "coefficients": mdl.coefficient_table(spark, run.fit)})
     return run.scored.select("permalink", "is_failed", F.col("p").alias("p_fail"), "flagged")
 
 
@@ -262,7 +287,7 @@ def global_intervention_economics(spark: SparkSession, data_dir: str) -> DataFra
 def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per held-out company and feature: TreeSHAP attribution of the boosted log-odds."""
     split, fit = _boosted(spark, data_dir)
-    trees = tree_tables(spark, fit, checkpoint_dir(spark) + "/boosted_failure_model")
+    trees = tree_tables(spark, fit, f"{checkpoint_dir(spark)}/boosted-{uuid.uuid4().hex}")
     return tree_shap(split.where(F.col("is_test")), "permalink", ft.GLOBAL_FEATURES, trees)
 
 

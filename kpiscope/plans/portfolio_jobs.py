@@ -27,8 +27,10 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def company_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company dimension: one row per company, canonical sector, stage rank."""
-    return wh.company_register(PortfolioInputs(spark, data_dir).startups)
+    """Write the company dimension: one row per company, canonical sector, stage rank."""
+    path = output_dir(spark, "company_register")
+    wh.company_register(PortfolioInputs(spark, data_dir).startups).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +145,7 @@ def portfolio_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health-dashboard headline figures."""
-    p = PortfolioInputs(spark, data_dir)
+    p = PortfolioInputs(spark, data_dir, panel_readers=3)
     return pf.health_summary(p.panel, p.trailing, p.scores, p.sector_revenue)
 
 
@@ -196,7 +198,7 @@ def top_riskiest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insights-dashboard headline figures."""
-    p = PortfolioInputs(spark, data_dir)
+    p = PortfolioInputs(spark, data_dir, panel_readers=3)
     return pf.insights_summary(pf.revenue_concentration(p.latest), pf.cash_cliff(p.panel), p.sector_risk_return)
 
 

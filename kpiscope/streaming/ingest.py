@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kpiscope.operators.portfolio import cash_cliff
 from kpiscope.sources import MONTHLY_METRICS_SCHEMA, read_partitioned
-from kpiscope.streaming.upsert import merge_batch, read_panel
+from kpiscope.streaming.upsert import merge_batch, merge_registered, read_panel
 
 
 def _stream(spark: SparkSession, source_dir: str, name_glob: str | None, files_per_trigger: int) -> DataFrame:
@@ -41,19 +41,22 @@ def ingest_submissions(spark: SparkSession, source_dir: str, known_ids: DataFram
     """
     ids = known_ids.select("startup_id").where(F.col("startup_id").isNotNull()).distinct()
 
+    def refresh_cash_cliff(months: list[str]) -> None:
+        if with_cash_cliff and months:
+            touched = read_panel(spark, root).where(F.col("month").isin(months))
+            (cash_cliff(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month").parquet(f"{root}/cash_cliff"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, root, int(batch_id), batch, ids)
         if with_cash_cliff:
-            months = [r["month"] for r in batch.where(F.col("month").isNotNull())
-                      .select("month").distinct().collect()]
-            if months:
-                touched = read_panel(spark, root).where(F.col("month").isin(months))
-                (cash_cliff(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("month").parquet(f"{root}/cash_cliff"))
+            refresh_cash_cliff([r["month"] for r in batch.where(F.col("month").isNotNull())
+                                .select("month").distinct().collect()])
 
     query = (_stream(spark, source_dir, name_glob, files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    refresh_cash_cliff(merge_registered(spark, root, ids))
     return read_panel(spark, root)
 
 

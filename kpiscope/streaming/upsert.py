@@ -14,6 +14,9 @@ A batch is merged without a table format that supports MERGE:
 Submissions are first landed once, partitioned by batch, so every merge
 reads only its own batch (partition pruning) rather than the whole input.
 
+A company may be registered after its first submissions.  Every run therefore
+ends by merging the quarantined rows whose company is known by now.
+
 Every step is idempotent - a later (reported_at, submission_id) always wins -
 so replaying a batch changes nothing, and a run stopped anywhere resumes
 from the manifest: committed batches are skipped, staged ones re-committed.
@@ -28,8 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kpiscope.operators import warehouse as wh
+from kpiscope.session import settled
 from kpiscope.sources import read_partitioned
 
+# Manifest id of the submissions that left the quarantine.
+RELEASED = -1
 MANIFEST_SCHEMA = "batch_id long, mark string, state string"
 
 
@@ -110,6 +116,36 @@ def merge_batch(spark: SparkSession, root: str, batch_id: int, batch: DataFrame,
     _record(spark, root, batch_id, mark, "committed")
 
 
+def merge_registered(spark: SparkSession, root: str, known_ids: DataFrame) -> list[str]:
+    """Merge quarantined submissions of companies registered since; returns the months they belong to.
+
+    The quarantine itself only grows, so a stop in between loses nothing; :func:`read_quarantine` leaves merged rows out.
+    """
+    held = _read_or_none(spark, f"{root}/quarantine")
+    if held is None:
+        return []
+    ready = settled(held.where("reason = 'unknown company'").join(known_ids.select("startup_id"), "startup_id", "left_semi")
+                    .drop("reason", "batch_id").dropDuplicates(["submission_id"]))
+    mark = ready.agg(_content()).first()[0]
+    months = [r["month"] for r in ready.select("month").distinct().collect()]
+    if not months or manifest_states(spark, root).get((RELEASED, mark)) == "committed":
+        return []
+    merge_batch(spark, root, RELEASED, ready, known_ids, mark=mark)
+    return months
+
+
+def read_quarantine(spark: SparkSession, root: str, known_ids: DataFrame) -> DataFrame:
+    """Submissions that are still kept out of the panel, with the reason."""
+    held = spark.read.parquet(f"{root}/quarantine").drop("batch_id").dropDuplicates(["submission_id"])
+    unknown = held.where("reason = 'unknown company'").join(known_ids.select("startup_id"), "startup_id", "left_anti")
+    return held.where("reason != 'unknown company'").unionByName(unknown)
+
+
+def _content() -> F.Column:
+    """A mark that tells different sets of submissions apart."""
+    return F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64("submission_id", "reported_at")))
+
+
 def read_panel(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, f"{root}/panel").select(*wh.PANEL_COLUMNS)
 
@@ -126,13 +162,13 @@ def upsert_in_batches(spark: SparkSession, root: str, metrics: DataFrame, known_
                       first_cut: str = "2024-07-01") -> DataFrame:
     """Merge the submissions batch by batch, in order, resuming from the manifest."""
     landing = land_batches(spark, root, metrics, first_cut)
-    content = F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64("submission_id", "reported_at")))
-    marks = sorted((int(r["batch_id"]), r["mark"]) for r in landing.groupBy("batch_id").agg(content.alias("mark")).collect())
+    marks = sorted((int(r["batch_id"]), r["mark"]) for r in landing.groupBy("batch_id").agg(_content().alias("mark")).collect())
     states = manifest_states(spark, root)
     known = known_ids.select("startup_id").where(F.col("startup_id").isNotNull()).distinct().persist()
     for batch_id, mark in marks:
         merge_batch(spark, root, batch_id, landing.where(F.col("batch_id") == batch_id).drop("batch_id"),
                     known, states, mark)
+    merge_registered(spark, root, known)
     known.unpersist()
     return read_panel(spark, root)
 

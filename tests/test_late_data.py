@@ -7,7 +7,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from kpiscope.plans import portfolio_jobs, stream_jobs
+from kpiscope.operators import warehouse as wh
+from kpiscope.operators.portfolio import cash_cliff
+from kpiscope.plans import monthly_jobs, portfolio_jobs, stream_jobs
 from kpiscope.sources import read_table
 
 
@@ -44,3 +46,35 @@ def test_rolling_features_end_in_the_trailing_ones(spark, tables_root):
     trailing = portfolio_jobs.trailing_features(spark, data).join(last, "startup_id")
     assert trailing.count() > 0
     assert trailing.where(F.abs(F.col("avg_revenue") - F.col("last_revenue")) > 1e-6).count() == 0
+
+
+@pytest.mark.parametrize("job", [stream_jobs.metrics_upsert, stream_jobs.submission_stream_ingest, stream_jobs.cash_cliff_stream])
+def test_companies_registered_later_enter_with_all_their_submissions(spark, tables_root, tmp_path, job):
+    raw = str(tables_root / "sf0.001")
+    metrics = read_table(spark, raw, "monthly_metrics").where("reported_at < '2023-06-01'")
+    startups = read_table(spark, raw, "startups")
+    metrics.coalesce(1).write.parquet(f"{tmp_path}/monthly_metrics.parquet")
+    startups.where(F.crc32("startup_id") % 3 > 0).coalesce(1).write.parquet(f"{tmp_path}/startups.parquet")
+    before = job(spark, str(tmp_path)).collect()
+    startups.where(F.crc32("startup_id") % 3 == 0).coalesce(1).write.mode("append").parquet(f"{tmp_path}/startups.parquet")
+    after = {tuple(r) for r in job(spark, str(tmp_path)).collect()}
+    panel = wh.current_panel(startups, metrics)
+    want = cash_cliff(panel) if job is stream_jobs.cash_cliff_stream else panel
+    assert after == {tuple(r) for r in want.collect()} and after != {tuple(r) for r in before}
+
+
+def test_an_undone_correction_brings_the_first_monthly_flags_back(spark, tables_root, tmp_path, monkeypatch):
+    raw = str(tables_root / "sf0.001")
+    for name in ("startups", "health_labels"):
+        shutil.copy(f"{raw}/{name}.parquet", tmp_path)
+    metrics = read_table(spark, raw, "monthly_metrics").where("month < '2023-09'")
+    changed = metrics.withColumn("monthly_churn_rate", F.lit(0.5) - F.col("monthly_churn_rate"))
+    fits, score = [], monthly_jobs.score_months
+    monkeypatch.setattr(monthly_jobs, "score_months", lambda *args: fits.append(1) or score(*args))
+    results = []
+    for table in (metrics, changed, metrics, metrics):
+        table.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/monthly_metrics.parquet")
+        rows = monthly_jobs.monthly_risk_flags(spark, str(tmp_path)).collect()
+        results.append({(r["startup_id"], r["month"]): (round(r["risk_score"], 6), r["flagged"]) for r in rows})
+    assert results[0] == results[2] == results[3] != results[1]
+    assert len(fits) == 3
