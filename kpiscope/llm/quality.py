@@ -105,17 +105,19 @@ def host_verdicts(judged: DataFrame, host: str, weak: str = "weak",
                   max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: ``host``, ``host_docs``, ``host_rate`` (shrunk) and ``host_rejected``.
 
-    The beta prior has the mean and the variance of the hosts' own rates.  Without any spread
-    between hosts it is as strong as the whole corpus, so all hosts get the common rate.
+    The beta prior has the corpus's rate as mean, and the variance between hosts that is left after taking off what
+    chance alone gives hosts of their sizes.  If none is left, it is as strong as the whole corpus, so all hosts get
+    about the common rate.
     A null host is a host of its own.
     """
     hosts = judged.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("host_docs"), F.sum(F.col(weak).cast("long")).alias("host_weak"))
     rate = F.col("host_weak") / F.col("host_docs")
-    spread = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("variance"),
-                       F.sum("host_docs").alias("docs")).first()
+    spread = hosts.agg((F.sum("host_weak") / F.sum("host_docs")).alias("mean"), F.var_samp(rate).alias("variance"),
+                       F.avg(1 / F.col("host_docs")).alias("chance"), F.sum("host_docs").alias("docs")).first()
     mean, docs = spread["mean"] or 0.0, float(spread["docs"] or 1)
-    strength = min(docs, max(1.0, mean * (1 - mean) / spread["variance"] - 1)) if spread["variance"] else docs
+    between = (spread["variance"] or 0.0) - mean * (1 - mean) * (spread["chance"] or 0.0)
+    strength = min(docs, max(1.0, mean * (1 - mean) / between - 1)) if between > 0 else docs
     shrunk = (F.col("host_weak") + F.lit(mean * strength)) / (F.col("host_docs") + F.lit(strength))
     return hosts.select("host", "host_docs", shrunk.alias("host_rate"), (shrunk > max_rate).alias("host_rejected"))
 

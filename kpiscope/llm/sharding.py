@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import pinned
+from kpiscope.llm.tables import stored
 
 SHARDS = 40
 # Rows that one task puts in order; larger shards are ordered in random parts.
-ROWS_PER_PART = 500_000
+ROWS_PER_PART = 50_000
 # The random library draws from populations below this size.
 LIBRARY_LIMIT = 10 ** 9
 
@@ -62,51 +62,47 @@ def communication_matrix(rows: list[int], shards: list[int], seed: int) -> list[
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in its shard).
 
-    Shard sizes differ by one at most.  Every row is dealt for itself, whatever it holds, so nulls, ties and
-    repeated rows need no care.  Existing columns of those two names are replaced.
+    Whole rows are stored once and exchanged once.  Shard sizes differ by one at most.  Every row is dealt for itself,
+    whatever it holds, so nulls, ties, very long texts and repeated rows need no care.  Existing columns of those two
+    names are replaced.
     """
     spark = rows.sparkSession
     plain = rows.drop("shard", "slot")
-    packed = pinned(plain.select(F.struct(*(F.col(f"`{c}`") for c in plain.columns)).alias("row"),
-                                 F.spark_partition_id().alias("source"), F.rand(seed).alias("first"),
-                                 F.rand(seed + 1).alias("second")))
+    packed = stored(plain.select(F.struct(*(F.col(f"`{c}`") for c in plain.columns)).alias("row"))).select(
+        "row", F.spark_partition_id().alias("source"), F.rand(seed).alias("first"), F.rand(seed + 1).alias("second"))
     counts = sorted((r["source"], r["count"]) for r in packed.groupBy("source").count().collect())
     total = sum(n for _, n in counts)
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
     dealt = communication_matrix([n for _, n in counts], sizes, seed)
     ends = [(source, np.cumsum(row).tolist()) for (source, _), row in zip(counts, dealt)]
     matrix = spark.createDataFrame(ends, "source int, ends array<long>")
-    order = F.row_number().over(Window.partitionBy("source").orderBy("first", "second"))
-    parts = max(1, math.ceil(total / shards / ROWS_PER_PART))
-    sent = packed.withColumn("nth", order).join(matrix, "source").select(
-        "row", "second", F.size(F.filter("ends", lambda end: end < F.col("nth"))).alias("shard"),
+    # After a sort inside each partition, the low 33 bits of this id are the row's place in it.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    parts = max(1, math.ceil(total / shards / rows_per_part))
+    sent = packed.sortWithinPartitions("first").withColumn("nth", place).join(matrix, "source").select(
+        "row", "second", "source", "nth", F.size(F.filter("ends", lambda end: end < F.col("nth"))).alias("shard"),
         F.floor(F.col("second") * parts).cast("int").alias("part"))
-    if parts > 1:
-        sent = pinned(sent)
-    nth = F.row_number().over(Window.partitionBy("shard", "part").orderBy("second", F.xxhash64("row")))
-    placed = sent.withColumn("nth", nth)
-    if parts > 1:
-        earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sent.groupBy("shard", "part").count().select(
-            "shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
-        placed = placed.join(offsets, ["shard", "part"])
-    else:
-        placed = placed.withColumn("offset", F.lit(0))
-    return placed.select("row.*", "shard", (F.col("nth") - 1 + F.col("offset")).cast("long").alias("slot"))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sent.groupBy("shard", "part").count().select(
+        "shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset")) if parts > 1 else None
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("second", "source", "nth"))
+    placed = sent.withColumn("slot", within - 1)
+    if offsets is not None:
+        placed = placed.join(offsets, ["shard", "part"]).withColumn("slot", F.col("slot") + F.col("offset"))
+    return placed.select("row.*", "shard", F.col("slot").cast("long").alias("slot"))
 
 
 def shard_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
     """The place of every document: ``doc_id``, ``size``, ``text_crc32``, ``law``, ``shard``, ``slot``, ``grown_shard``.
 
+    Whole documents go to their shards, and size and checksum are those of the texts that arrive there.
     ``size`` is the text's UTF-8 bytes (null: none) plus 16.  The law is ``rows``: shards differ by one
     row at most.  ``grown_shard`` is null, since a new shuffle would place all rows anew.
     """
-    text_or_none = F.coalesce(F.col(text), F.lit(""))
-    sized = documents.select(F.col(key).alias("doc_id"), (F.octet_length(text_or_none) + 16).cast("long").alias("size"),
-                             F.crc32(F.encode(text_or_none, "UTF-8")).alias("text_crc32"))
-    return shuffle_into_shards(sized, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    said = F.coalesce(F.col("text"), F.lit(""))
+    return shuffle_into_shards(documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), shards).select(
+        "doc_id", (F.octet_length(said) + 16).cast("long").alias("size"), F.crc32(F.encode(said, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
