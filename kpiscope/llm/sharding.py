@@ -19,6 +19,8 @@ from kpiscope.llm.tables import stored
 SHARDS = 40
 # Rows that one task puts in order; larger shards are ordered in random parts.
 ROWS_PER_PART = 50_000
+# Largest communication matrix that every task gets; a larger one is joined by a shuffle.
+MATRIX_BYTES = 64 << 20
 # The random library draws from populations below this size.
 LIBRARY_LIMIT = 10 ** 9
 
@@ -79,6 +81,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7, ro
     dealt = communication_matrix([n for _, n in counts], sizes, seed)
     ends = [(source, np.cumsum(row).tolist()) for (source, _), row in zip(counts, dealt)]
     matrix = spark.createDataFrame(ends, "source int, ends array<long>")
+    if len(ends) * shards * 8 <= MATRIX_BYTES:
+        matrix = F.broadcast(matrix)
     # After a sort inside each partition, the low 33 bits of this id are the row's place in it.
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
     parts = max(1, math.ceil(total / shards / rows_per_part))
