@@ -1,7 +1,8 @@
 """Structured Streaming ingestion of KPI submissions into the current panel.
 
 Submissions are read from a folder (or file) of Parquet with an explicit
-schema.  Each micro-batch is merged into the panel table with the idempotent
+schema.  New ones are first landed in slices of their report time, earliest
+first, and a second stream reads the slices in that order.  Each micro-batch is merged into the panel table with the idempotent
 upsert, keyed by the micro-batch id, so Spark's checkpointed offsets plus the
 manifest give exactly-once results across restarts.  Nothing is dropped as
 late: there is no watermark, revisions months after their month still win
@@ -22,13 +23,32 @@ from kpiscope.sources import MONTHLY_METRICS_SCHEMA, read_partitioned
 from kpiscope.streaming.upsert import merge_batch, merge_registered, read_panel
 
 
-def _stream(spark: SparkSession, source_dir: str, name_glob: str | None, files_per_trigger: int) -> DataFrame:
-    reader = spark.readStream.schema(MONTHLY_METRICS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def _stream(spark: SparkSession, source_dir: str, name_glob: str | None, files_per_trigger: int,
+            nested: bool = False) -> DataFrame:
+    reader = spark.readStream.schema(MONTHLY_METRICS_SCHEMA).options(
+        maxFilesPerTrigger=files_per_trigger, recursiveFileLookup=nested)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source_dir)
 
 
+def land_in_order(spark: SparkSession, source_dir: str, landing: str, checkpoint: str, name_glob: str | None = None,
+                  files_per_trigger: int = 256) -> None:
+    """Copy new submissions to ``landing``, one quarter of ``reported_at`` after another.
+
+    File streams take the oldest files first, so they read the slices in this order.  A repeated micro-batch writes
+    the same slices again.
+    """
+    quarter = F.year("reported_at") * 4 + F.quarter("reported_at")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        for number in sorted(r[0] for r in batch.select(quarter).distinct().collect()):
+            batch.where(quarter == number).write.mode("overwrite").parquet(f"{landing}/{batch_id:08d}-{number}")
+
+    (_stream(spark, source_dir, name_glob, files_per_trigger).writeStream.foreachBatch(land)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+
 def ingest_submissions(spark: SparkSession, source_dir: str, known_ids: DataFrame, root: str, checkpoint: str,
                        name_glob: str | None = None, files_per_trigger: int = 256,
                        with_cash_cliff: bool = False) -> DataFrame:
@@ -53,8 +73,9 @@ def ingest_submissions(spark: SparkSession, source_dir: str, known_ids: DataFram
             refresh_cash_cliff([r["month"] for r in batch.where(F.col("month").isNotNull())
                                 .select("month").distinct().collect()])
 
-    query = (_stream(spark, source_dir, name_glob, files_per_trigger).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    land_in_order(spark, source_dir, f"{root}/ordered", f"{checkpoint}/landing", name_glob)
+    query = (_stream(spark, f"{root}/ordered", None, files_per_trigger, nested=True).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", f"{checkpoint}/merging").trigger(availableNow=True).start())
     query.awaitTermination()
     refresh_cash_cliff(merge_registered(spark, root, ids))
     return read_panel(spark, root)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kpiscope.operators import warehouse as wh
 from kpiscope.sources import MONTHLY_METRICS_SCHEMA
+from kpiscope.streaming import ingest
 from kpiscope.streaming.ingest import ingest_submissions
 from kpiscope.streaming.upsert import manifest_states, merge_batch, read_panel, reported_batches, upsert_in_batches
 from tests.frames import table_difference
@@ -120,3 +121,23 @@ def test_stream_ingest_is_incremental_and_exact(spark, tmp_path):
         str(landing / "part_a"))
     second = ingest_submissions(spark, str(landing / "part_a"), startups, root, ckpt).toPandas()
     assert table_difference(second, wh.current_panel(startups, metrics).toPandas()) is None
+
+
+def test_stream_merges_submissions_in_report_order(spark, tmp_path, monkeypatch):
+    startups, metrics = _frames(spark)
+    # The files hold the submissions in the opposite order of their report times.
+    for rows in (metrics.where("reported_at >= '2024-09-01'"), metrics.where("reported_at < '2024-09-01'")):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    spans = []
+
+    def merge(spark, root, batch_id, batch, known_ids, *args, **kwargs):
+        spans.append(tuple(batch.agg(F.min("reported_at"), F.max("reported_at")).first()))
+        merge_batch(spark, root, batch_id, batch, known_ids, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "merge_batch", merge)
+    got = ingest_submissions(spark, str(tmp_path / "landing"), startups, str(tmp_path / "table"), str(tmp_path / "progress"),
+                             files_per_trigger=1)
+    # A slice may come with an empty file.
+    spans = [span for span in spans if span[0]]
+    assert len(spans) >= 4 and all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
+    assert table_difference(got.toPandas(), wh.current_panel(startups, metrics).toPandas()) is None
