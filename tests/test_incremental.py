@@ -137,7 +137,8 @@ def test_stream_merges_submissions_in_report_order(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(ingest, "merge_batch", merge)
     got = ingest_submissions(spark, str(tmp_path / "landing"), startups, str(tmp_path / "table"), str(tmp_path / "progress"),
                              files_per_trigger=1)
-    # A slice may come with an empty file.
-    spans = [span for span in spans if span[0]]
-    assert len(spans) >= 4 and all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
+    # A slice is a quarter of report times; it may have several files, also empty ones.
+    quarters = [[(t.year, (t.month - 1) // 3) for t in span] for span in spans if span[0]]
+    assert all(first == last for first, last in quarters)
+    assert len(quarters) >= 4 and quarters == sorted(quarters)
     assert table_difference(got.toPandas(), wh.current_panel(startups, metrics).toPandas()) is None
