@@ -27,6 +27,17 @@ def current_verdicts(assessments: DataFrame) -> DataFrame:
         "startup_id", "month", (F.col("archetype") == "at_risk").cast("int").alias("is_at_risk"))
 
 
+def coming_verdicts(verdicts: DataFrame, months: int = 3) -> DataFrame:
+    """``startup_id``, ``month`` and ``is_at_risk``: 1 if any verdict on the next ``months`` months says so, else 0.
+
+    Without a verdict on those months there is no row.  A verdict never counts for its own month or a later one.
+    """
+    start = F.to_date(F.concat("month", F.lit("-01")))
+    before = F.explode(F.array(*[F.date_format(F.add_months(start, -k), "yyyy-MM") for k in range(1, months + 1)]))
+    return verdicts.select("startup_id", before.alias("month"), "is_at_risk").groupBy("startup_id", "month").agg(
+        F.max("is_at_risk").alias("is_at_risk"))
+
+
 def _share(a: str, b: str) -> F.Column:
     return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
 

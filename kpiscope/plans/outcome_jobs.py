@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from kpiscope.functions import round_half_away
 from kpiscope.operators import evaluation as ev
 from kpiscope.operators import features as ft
+from kpiscope.operators import hazards as hz
 from kpiscope.operators import matching as mt
 from kpiscope.operators import modeling as mdl
 from kpiscope.operators import quality as qa
 from kpiscope.operators import survival as sv
+from kpiscope.operators import transfer as tr
 from kpiscope.operators.boosting import boosting_fit, shap_attributions as tree_shap, shap_summary as shap_rank
 from kpiscope.operators.boosting import tree_tables
 from kpiscope.operators.isolation import anomaly_scores as forest_scores
@@ -373,6 +375,21 @@ def survival_by_funding_quartile(spark: SparkSession, data_dir: str) -> DataFram
     return sv.survival_summary(rows, curve, sv.logrank_test(rows, 1, 4))
 
 
+def failure_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How funding, rounds, location and breadth change a company's hazard of failure, each with the others held equal."""
+    features = ["log_funding", "funding_rounds", "is_usa", "n_categories"]
+    resolved = ft.funding_features_dates(read_table(spark, data_dir, "global_companies")).transform(settled)
+    return hz.hazard_ratios(ft.survival_durations(resolved).join(resolved.select("permalink", *features), "permalink"), features)
+
+
+def model_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure models of the US and the global companies, each tested on both sets."""
+    us = ft.funding_features_ages(read_table(spark, data_dir, "us_outcomes")).withColumnRenamed("company_id", "company")
+    world = ft.funding_features_dates(read_table(spark, data_dir, "global_companies")).withColumnRenamed("permalink", "company")
+    shared = [c for c in ft.US_FEATURES if c in ft.GLOBAL_FEATURES]
+    return tr.model_transfer({"us": us, "global": world}, shared)
+
+
 def _labelled(p: PortfolioInputs) -> DataFrame:
     return rm.portfolio_frame(p).select("startup_id", "is_at_risk", *RISK_FEATURES)
 

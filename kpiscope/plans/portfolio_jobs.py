@@ -12,8 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiscope.operators import panel as panel_ops
+from kpiscope.operators import peers as pr
 from kpiscope.operators import portfolio as pf
 from kpiscope.operators import reporting as rp
+from kpiscope.operators import vintages as vt
 from kpiscope.operators import warehouse as wh
 from kpiscope.plans.context import PortfolioInputs
 from kpiscope.session import output_dir
@@ -208,6 +210,24 @@ def reporting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.reporting_scorecard(p.companies, p.metrics)
 
 
+def revenue_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's portfolio revenue as it was known at the start of every later month."""
+    p = PortfolioInputs(spark, data_dir)
+    return vt.revenue_vintages(p.startups, p.metrics)
+
+
+def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the peers of its sector and stage that each company beats on growth, churn, efficiency and runway."""
+    p = PortfolioInputs(spark, data_dir)
+    return pr.peer_benchmark(p.trailing, p.companies)
+
+
+def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Burn per new user against the revenue that a user brings in, for each company."""
+    return pr.unit_economics(PortfolioInputs(spark, data_dir).panel_with(
+        "active_users", "monthly_churn_rate", "revenue_inr_lakhs", "burn_inr_lakhs"))
+
+
 def portfolio_csv_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all company-months with company attributes as CSV, and return what the files hold.
 

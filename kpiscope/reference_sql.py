@@ -13,10 +13,12 @@ from kpiscope.operators import features as ft
 from kpiscope.operators import modeling as mdl
 from kpiscope.operators import matching as mt
 from kpiscope.operators import panel as pn
+from kpiscope.operators import peers as pr
 from kpiscope.operators import portfolio as pf
 from kpiscope.operators import quality as qa
 from kpiscope.operators import reporting as rp
 from kpiscope.operators import survival as sv
+from kpiscope.operators import vintages as vt
 from kpiscope.operators import warehouse as wh
 from kpiscope.operators.panel import RISK_FEATURES
 
@@ -95,5 +97,8 @@ def reference_queries() -> dict[str, str]:
         "reporting_scorecard": _warehouse(rp.REPORTING_SCORECARD_SQL),
         "portfolio_csv_extract": _warehouse(rp.COMPANY_MONTH_EXTRACT_SQL),
         "outcome_set_overlap": mt.outcome_set_overlap_sql(ft.GLOBAL_FEATURES_SQL),
+        "revenue_vintages": vt.REVENUE_VINTAGES_SQL,
+        "peer_benchmark": wh.sql_with(*wh.WAREHOUSE_CTES, ("tf", pn.TRAILING_BODY_SQL), body=pr.PEER_BENCHMARK_SQL),
+        "unit_economics": _warehouse(pr.UNIT_ECONOMICS_SQL),
         "cash_cliff_stream": p(pf.CASH_CLIFF_SQL),
     }

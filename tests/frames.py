@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
@@ -13,6 +15,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if df[c].dtype == object:
             df[c] = df[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            # Spark gives dates as such, DuckDB as time stamps.
+            df[c] = df[c].map(lambda v: pd.Timestamp(v) if type(v) is dt.date else v)
     return df
 
 
