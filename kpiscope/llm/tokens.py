@@ -1,15 +1,16 @@
 """Token ids and counts of whole texts, through a table of frequent words and a cache per worker.
 
 For tokenizers that lower-case, drop white space and never join text across it, the ids of a text are
-those of its words, one after another.  Words that the vocabulary holds whole are the frequent ones:
-their lengths form a compact table that every task gets.  All other words are encoded once
-per worker and kept in a cache of bounded size, so no word is ever shuffled.
+those of its words, one after another.  Words that are frequent in the corpus are encoded once: their
+lengths form a compact table that every task gets.  All other words are encoded once
+per worker and kept in a cache of bounded size, so rare words are never shuffled.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,6 +24,10 @@ from tokenizers import Tokenizer
 # Words kept per worker; a full cache is emptied.
 CACHE_WORDS = 500_000
 TOKEN_LIMIT = 2048
+# Words in the table of frequent ones, their greatest length, and the least share of a task's words that makes one a candidate.
+FREQUENT_WORDS = 50_000
+LONGEST_FREQUENT = 64
+LEAST_FREQUENT = 1e-5
 _PLAIN = re.compile(r"([A-Za-z]+)([.,]*)")
 # Python's split() cuts at these separators, which tokenizers take as text.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -79,11 +84,35 @@ class Words(dict):
         return map(self.__getitem__, _WHITE.split(text) if any(c in text for c in _SEPARATORS) else text.split())
 
 
-def frequent_lengths(definition: str) -> dict[str, int]:
-    """Token counts of the words that the vocabulary holds whole, as it does for frequent ones."""
+def frequent_words(texts: DataFrame) -> list[str]:
+    """The words that occur most often in the only column of ``texts``, counted over whole texts.
+
+    A task names only those that make up at least ``LEAST_FREQUENT`` of its words, so the counts that are shuffled stay
+    few.  Words that grow rare while it counts are forgotten in between.  The table only saves work, so token counts are exact
+    whichever words it holds.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, seen = Counter(), 0
+        for batch in batches:
+            for text in batch.column(0):
+                words = (text.as_py() or "").split()
+                counts.update(words)
+                seen += len(words)
+                if len(counts) > CACHE_WORDS:
+                    counts = Counter({w: n for w, n in counts.items() if n >= LEAST_FREQUENT * seen})
+        common = {w: n for w, n in counts.items() if n >= LEAST_FREQUENT * seen and len(w) <= LONGEST_FREQUENT}
+        yield pa.RecordBatch.from_arrays([pa.array(common.keys(), pa.string()), pa.array(common.values(), pa.int64())], names=["word", "n"])
+
+    top = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "word").limit(FREQUENT_WORDS)
+    return [r["word"] for r in top.collect()]
+
+
+def frequent_lengths(definition: str, words: list[str]) -> dict[str, int]:
+    """Token counts of the given words."""
     lengths = Words(definition, len)
-    whole = (t.removesuffix("</w>") for t in lengths.tokenizer.get_vocab() if t.endswith("</w>"))
-    return {w: lengths[w] for w in whole if _PLAIN.fullmatch(w)}
+    return {w: lengths[w] for w in words}
 
 
 @lru_cache(maxsize=2)
@@ -109,7 +138,8 @@ def count_tokens(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Null and empty texts have no bytes and no tokens; repeated rows are returned each.
     """
     definition = read_tokenizer(tokenizer)
-    shared = documents.sparkSession.sparkContext.broadcast((definition, frequent_lengths(definition)))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (definition, frequent_lengths(definition, frequent_words(documents.select(text)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = _length_cache(*shared.value)
