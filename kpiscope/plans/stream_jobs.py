@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiscope.session import output_dir
 from kpiscope.sources import read_table, table_path
+from kpiscope.streaming.alerts import stream_runway_alerts
 from kpiscope.streaming.ingest import ingest_submissions, read_cash_cliff
 from kpiscope.streaming.upsert import read_panel, table_root_for, upsert_in_batches
 
@@ -40,3 +41,10 @@ def submission_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_cliff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash-cliff counts kept current as submissions stream in."""
     return read_cash_cliff(spark, _ingest(spark, data_dir, "cash_cliff_stream", True))
+
+
+def runway_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each time a company's runway fell below six months, appended as submissions stream in."""
+    root = table_root_for(output_dir(spark, "runway_alerts_stream"), table_path(data_dir, "monthly_metrics"))
+    return stream_runway_alerts(spark, f"{data_dir.rstrip('/')}/monthly_metrics*.parquet",
+                                read_table(spark, data_dir, "startups"), root)

@@ -21,6 +21,7 @@ from kpiscope.operators import survival as sv
 from kpiscope.operators import vintages as vt
 from kpiscope.operators import warehouse as wh
 from kpiscope.operators.panel import RISK_FEATURES
+from kpiscope.streaming.alerts import RUNWAY_ALERTS_SQL
 
 _LABELLED = f"""
 SELECT tf.startup_id, CAST(l.archetype = 'at_risk' AS INTEGER) AS is_at_risk, {", ".join(RISK_FEATURES)}
@@ -97,6 +98,7 @@ def reference_queries() -> dict[str, str]:
         "reporting_scorecard": _warehouse(rp.REPORTING_SCORECARD_SQL),
         "portfolio_csv_extract": _warehouse(rp.COMPANY_MONTH_EXTRACT_SQL),
         "outcome_set_overlap": mt.outcome_set_overlap_sql(ft.GLOBAL_FEATURES_SQL),
+        "runway_alerts_stream": RUNWAY_ALERTS_SQL,
         "revenue_vintages": vt.REVENUE_VINTAGES_SQL,
         "peer_benchmark": wh.sql_with(*wh.WAREHOUSE_CTES, ("tf", pn.TRAILING_BODY_SQL), body=pr.PEER_BENCHMARK_SQL),
         "unit_economics": _warehouse(pr.UNIT_ECONOMICS_SQL),
