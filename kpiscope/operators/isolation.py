@@ -7,7 +7,7 @@ MLlib has no isolation forest, so the work is split the Spark way:
 * each tree takes ``min(sample, n)`` rows of the pool by a second, per-tree
   hash and is grown by ``groupBy(tree).applyInPandas`` - one small task per tree;
 * only the finished trees (at most ``trees x (2^(depth+1) - 1)`` nodes) reach
-  the driver, and every row is scored map-side by ``mapInPandas``.
+  the driver, and every row is scored map-side by a pandas function.
 
 A tree splits a node on a feature drawn at random among those not constant in
 the node, at a threshold drawn uniformly between the node's min and max, until
@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EULER_GAMMA = 0.5772156649
@@ -87,54 +87,59 @@ def fit_isolation_forest(df: DataFrame, entity: str, features: list[str], trees:
     return nodes.toPandas(), psi
 
 
-def _pack(nodes: pd.DataFrame) -> dict:
-    """Dense per-tree node arrays for vectorized traversal."""
-    trees = sorted(nodes["tree"].unique())
-    width = int(nodes["node"].max()) + 1
-    shape = (len(trees), width)
-    packed = {k: np.full(shape, -1, dtype=np.int64) for k in ("feature", "left", "right", "size", "depth")}
-    packed["threshold"] = np.full(shape, np.nan)
-    pos = {t: i for i, t in enumerate(trees)}
-    ti = nodes["tree"].map(pos).to_numpy()
-    ni = nodes["node"].to_numpy()
-    for k in ("feature", "left", "right", "size", "depth"):
-        packed[k][ti, ni] = nodes[k].to_numpy()
-    packed["threshold"][ti, ni] = nodes["threshold"].to_numpy()
-    return packed
+def _pack(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split features, thresholds and path lengths of trees filled up to full depth, level by level.
+
+    The children of place i are 2i + 1 and 2i + 2.  Below a leaf that ends early every place leads to its path length,
+    so all rows take the same number of steps.
+    """
+    depth = int(nodes["depth"].max())
+    trees = list(nodes.groupby("tree", sort=True))
+    feature = np.zeros((len(trees), 2 ** depth - 1), np.int64)
+    threshold = np.zeros(feature.shape)
+    length = np.zeros((len(trees), 2 ** depth))
+    for t, (_, tree) in enumerate(trees):
+        found = {r.node: r for r in tree.itertuples()}
+        stack = [(0, 0)]
+        while stack:
+            node, place = stack.pop()
+            r = found[node]
+            if r.feature >= 0:
+                feature[t, place], threshold[t, place] = r.feature, r.threshold
+                stack += [(r.left, 2 * place + 1), (r.right, 2 * place + 2)]
+            else:
+                width = 2 ** (depth - r.depth)
+                first = (place + 1 - 2 ** r.depth) * width
+                length[t, first:first + width] = r.depth + average_path_length([r.size])[0]
+    return feature, threshold, length
+
+
+def isolation_score(features: list[str], nodes: pd.DataFrame, psi: int) -> Column:
+    """Anomaly score 2^(-mean path / c(psi)) of a row; missing features count as 0."""
+    feature, threshold, length = _pack(nodes)
+    c_psi = float(average_path_length([psi])[0]) or 1.0
+
+    def score(*columns: pd.Series) -> pd.Series:
+        n = len(columns[0])
+        x = np.concatenate([c.to_numpy(dtype=float) for c in columns])
+        rows, total = np.arange(n), np.zeros(n)
+        for split, cut, path in zip(feature * n, threshold, length):
+            place = np.zeros(n, np.int64)
+            for _ in range(len(path).bit_length() - 1):
+                left = x[split[place] + rows] < cut[place]
+                place += place
+                place += 2
+                place -= left
+            total += path[place - len(cut)]
+        return pd.Series(np.power(2.0, -(total / len(length)) / c_psi))
+
+    return F.pandas_udf(score, "double")(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
 
 
 def score_isolation_forest(df: DataFrame, entity: str, features: list[str], nodes: pd.DataFrame, psi: int,
                            out: str = "raw_score") -> DataFrame:
-    """Anomaly score 2^(-mean path / c(psi)) for every row, computed map-side."""
-    packed = _pack(nodes)
-    c_psi = float(average_path_length([psi])[0]) or 1.0
-    n_trees = packed["feature"].shape[0]
-    max_steps = int(packed["depth"].max()) + 1
-
-    def score(batches):
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            total = np.zeros(len(pdf))
-            rows = np.arange(len(pdf))
-            for t in range(n_trees):
-                feat, thr = packed["feature"][t], packed["threshold"][t]
-                left, right = packed["left"][t], packed["right"][t]
-                node = np.zeros(len(pdf), dtype=np.int64)
-                for _ in range(max_steps):
-                    f = feat[node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    go_left = np.zeros(len(pdf), dtype=bool)
-                    go_left[inner] = x[rows[inner], f[inner]] < thr[node[inner]]
-                    node = np.where(inner, np.where(go_left, left[node], right[node]), node)
-                total += packed["depth"][t][node] + average_path_length(packed["size"][t][node])
-            mean_path = total / n_trees
-            yield pd.DataFrame({entity: pdf[entity], out: np.power(2.0, -mean_path / c_psi)})
-
-    schema = f"{entity} string, {out} double"
-    return df.select(entity, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]) \
-        .mapInPandas(score, schema)
+    """Every row's key and anomaly score, computed map-side."""
+    return df.select(entity, isolation_score(features, nodes, psi).alias(out))
 
 
 def min_max_scale(df: DataFrame, col: str, out: str) -> DataFrame:

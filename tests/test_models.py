@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kpiscope.operators import evaluation as ev
 from kpiscope.operators import modeling as mdl
 from kpiscope.operators.boosting import boosting_fit, shap_attributions, shap_summary, tree_tables
-from kpiscope.operators.isolation import anomaly_scores
+from kpiscope.operators.isolation import (anomaly_scores, average_path_length, fit_isolation_forest,
+                                          isolation_score)
 from kpiscope.session import checkpoint_dir
 
 FEATURES = ["x1", "x2", "x3"]
@@ -67,6 +68,27 @@ def test_isolation_forest_ranks_planted_outliers_highest(spark):
     assert top == {f"p{i:04d}" for i in range(500, 505)}
 
 
+def test_isolation_score_equals_a_walk_down_every_tree(spark):
+    rng = np.random.default_rng(4)
+    rows = pd.DataFrame(np.round(rng.normal(size=(300, 3)), 1), columns=FEATURES).assign(id=[f"p{i:03d}" for i in range(300)])
+    frame = spark.createDataFrame(rows)
+    nodes, psi = fit_isolation_forest(frame, "id", FEATURES, trees=7, sample=50)
+    trees = [{r.node: r for r in tree.itertuples()} for _, tree in nodes.groupby("tree")]
+
+    def walk(row):
+        total = 0.0
+        for tree in trees:
+            at = tree[0]
+            while at.feature >= 0:
+                at = tree[at.left if row[FEATURES[at.feature]] < at.threshold else at.right]
+            total += at.depth + average_path_length([at.size])[0]
+        return 2 ** (-total / len(trees) / average_path_length([psi])[0])
+
+    got = {r["id"]: r["score"] for r in frame.select("id", isolation_score(FEATURES, nodes, psi).alias("score")).collect()}
+    for row in rows.to_dict("records"):
+        assert math.isclose(got[row["id"]], walk(row), rel_tol=1e-12)
+
+
 def test_standardize_gives_zero_mean_unit_population_sd(spark):
     split = _labelled(spark, n=200)
     z = mdl.standardize(split, FEATURES, prefix="z_").toPandas()
