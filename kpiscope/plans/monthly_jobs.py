@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kpiscope.functions import blend_scores
-from kpiscope.operators.isolation import score_isolation_forest
+from kpiscope.operators.isolation import isolation_score
 from kpiscope.operators.ordering import asc, desc, ordered_rank
 from kpiscope.operators.panel import RISK_FEATURES, rolling_features
 from kpiscope.plans import risk_models as rm
@@ -28,32 +28,31 @@ from kpiscope.streaming.upsert import table_root_for
 MONTHS_PER_WRITE = 12
 
 
-def score_months(spark: SparkSession, data_dir: str, frac: float = 0.1, min_count: int = 1,
-                 blend: float = 0.7) -> DataFrame:
-    """Score and flag every labelled company-month (not yet written)."""
-    p = PortfolioInputs(spark, data_dir)
-    run, _ = rm.portfolio_run(spark, data_dir)
-    labelled = p.labels.select("startup_id")
-    rolling = rolling_features(p.panel).join(labelled, "startup_id", "left_semi").transform(settled)
-    model_in = (rm.prepare(rolling.select("startup_id", "month", *RISK_FEATURES), RISK_FEATURES,
-                           run.extras["scaler"])
-                .withColumn("_row", F.concat_ws("|", "startup_id", "month")))
-    p_log = run.fit.predict(model_in, "p")
+def score_months(spark: SparkSession, data_dir: str, inputs: PortfolioInputs | None = None, frac: float = 0.1,
+                 min_count: int = 1, blend: float = 0.7) -> DataFrame:
+    """Score and flag every labelled company-month (not yet written).
+
+    Each row is scored where it is, by both models, and the scores are written once before they are ranked.
+    """
+    p = inputs or PortfolioInputs(spark, data_dir, panel_readers=2)
+    run, _ = rm.portfolio_run(spark, data_dir, p)
+    rolling = rolling_features(p.panel).join(p.labels.select("startup_id"), "startup_id", "left_semi")
+    # The models read scaled copies; the features themselves are returned.
+    kept = {"_churn": F.col("avg_churn"), "_efficiency": F.col("burn_efficiency")}
+    model_in = rm.prepare(rolling.select("startup_id", "month", *RISK_FEATURES).withColumns(kept), RISK_FEATURES,
+                          run.extras["scaler"])
     nodes, psi = run.extras["forest"]
     lo, hi = run.extras["raw_bounds"]
-    raw = score_isolation_forest(model_in, "_row", RISK_FEATURES, nodes, psi)
     span = (hi - lo) if (hi is not None and lo is not None) else 0.0
-    anomaly = raw.select("_row", (F.lit(0.0) if span <= 0 else (F.col("raw_score") - F.lit(lo)) / F.lit(span))
-                         .alias("anomaly_score"))
-    scored = (p_log.select("_row", "startup_id", "month", "p").join(anomaly, "_row", "inner")
-              .withColumn("risk_score", blend_scores("p", "anomaly_score", blend)))
+    anomaly = F.lit(0.0) if span <= 0 else (isolation_score(RISK_FEATURES, nodes, psi) - F.lit(lo)) / F.lit(span)
+    scored = run.fit.predict(model_in, "p").withColumn("anomaly_score", anomaly).select(
+        "startup_id", "month", F.col("_churn").alias("avg_churn"), F.col("_efficiency").alias("burn_efficiency"),
+        blend_scores("p", "anomaly_score", blend).alias("risk_score")).transform(settled)
     counts = scored.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_rank(scored, [desc("risk_score"), asc("startup_id")], ["month"], rank_col="_r")
     k = F.greatest(F.floor(F.col("_n") * F.lit(frac)), F.lit(min_count))
-    flagged = (ranked.join(F.broadcast(counts), "month", "inner")
-               .withColumn("flagged", (F.col("_r") <= F.least(k, F.col("_n"))).cast("int")))
-    return (flagged.join(rolling.select("startup_id", "month", "avg_churn", "burn_efficiency"),
-                         ["startup_id", "month"], "inner")
+    return (ranked.join(F.broadcast(counts), "month", "inner")
+            .withColumn("flagged", (F.col("_r") <= F.least(k, F.col("_n"))).cast("int"))
             .select("startup_id", "month", "avg_churn", "burn_efficiency", "risk_score", "flagged"))
 
 
@@ -80,13 +79,13 @@ def _record(spark: SparkSession, root: str, months: list[str], mark: str) -> Non
 def monthly_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the riskiest tenth in every month; resumes after a stop from finished months."""
     root = table_root_for(output_dir(spark, "monthly_risk_flags"), data_dir)
-    p = PortfolioInputs(spark, data_dir)
+    p = PortfolioInputs(spark, data_dir, panel_readers=4)
     mark = _fingerprint(p)
-    months = sorted(r["month"] for r in p.panel_with().join(p.labels, "startup_id", "left_semi")
+    months = sorted(r["month"] for r in p.panel.join(p.labels, "startup_id", "left_semi")
                     .select("month").distinct().collect())
     finished = _finished(spark, root)
     todo = [m for m in months if finished.get(m) != mark]
-    scored = score_months(spark, data_dir).transform(settled) if todo else None
+    scored = score_months(spark, data_dir, p).transform(settled) if todo else None
     for i in range(0, len(todo), MONTHS_PER_WRITE):
         group = todo[i:i + MONTHS_PER_WRITE]
         # Until its flags are written, a month belongs to no inputs.

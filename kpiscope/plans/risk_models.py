@@ -85,8 +85,8 @@ def portfolio_frame(p: PortfolioInputs) -> DataFrame:
             .withColumn("is_at_risk", (F.col("archetype") == "at_risk").cast("int")).drop("archetype"))
 
 
-def portfolio_run(spark: SparkSession, data_dir: str) -> tuple[RiskRun, DataFrame]:
-    p = PortfolioInputs(spark, data_dir)
+def portfolio_run(spark: SparkSession, data_dir: str, inputs: PortfolioInputs | None = None) -> tuple[RiskRun, DataFrame]:
+    p = inputs or PortfolioInputs(spark, data_dir)
     frame = portfolio_frame(p).transform(settled)
     model_frame = frame.select("startup_id", "is_at_risk", *RISK_FEATURES)
     return run_risk_model(model_frame, "startup_id", "is_at_risk", RISK_FEATURES, True, min_count=1), frame

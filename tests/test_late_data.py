@@ -78,3 +78,14 @@ def test_an_undone_correction_brings_the_first_monthly_flags_back(spark, tables_
         results.append({(r["startup_id"], r["month"]): (round(r["risk_score"], 6), r["flagged"]) for r in rows})
     assert results[0] == results[2] == results[3] != results[1]
     assert len(fits) == 3
+
+
+def test_monthly_flags_compute_the_panel_once(spark, tables_root, tmp_path, monkeypatch):
+    raw = str(tables_root / "sf0.001")
+    for name in ("startups", "health_labels"):
+        shutil.copy(f"{raw}/{name}.parquet", tmp_path)
+    read_table(spark, raw, "monthly_metrics").where("month < '2023-05'").write.parquet(f"{tmp_path}/monthly_metrics.parquet")
+    panels, current = [], wh.current_panel
+    monkeypatch.setattr(wh, "current_panel", lambda *args: panels.append(args) or current(*args))
+    assert monthly_jobs.monthly_risk_flags(spark, str(tmp_path)).where("flagged = 1").count() > 0
+    assert len(panels) == 1
