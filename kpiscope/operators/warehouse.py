@@ -83,9 +83,11 @@ def quarantined_submissions(startups: DataFrame, metrics: DataFrame) -> DataFram
 
     The raw rows meet the register in one anti join with nothing between it and
     the shuffle, so adaptive skew handling can split a company with many rows.
+    Streams run without that, so the register is hashed: raw rows pass by it one
+    by one, and no task sorts all rows of a company.
     """
     no_key = F.col("startup_id").isNull() | F.col("month").isNull()
-    known = startups.select("startup_id").where(F.col("startup_id").isNotNull())
+    known = startups.select("startup_id").where(F.col("startup_id").isNotNull()).hint("shuffle_hash")
     unknown = metrics.where(~no_key).join(known, "startup_id", "left_anti").withColumn("reason", F.lit("unknown company"))
     skipped = metrics.where(no_key).withColumn("reason", F.lit("null key")).unionByName(unknown)
     doubles = [f.name for f in metrics.schema if f.dataType.simpleString() == "double"]

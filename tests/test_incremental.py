@@ -76,6 +76,22 @@ def test_current_panel_keeps_latest_revision(spark):
     assert dict(zip(reasons.reason, reasons["count"])) == {"null key": 2, "unknown company": 1}
 
 
+def test_quarantine_sorts_no_raw_rows_to_find_unknown_companies(spark, capsys):
+    startups, metrics = _frames(spark)
+    # As in a stream with a register that is too large to broadcast.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        wh.quarantined_submissions(startups, metrics).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
 def test_batch_upsert_equals_full_load_and_replays_cleanly(spark, tmp_path):
     startups, metrics = _frames(spark)
     root = str(tmp_path / "panel_table")
