@@ -122,15 +122,22 @@ def isolation_score(features: list[str], nodes: pd.DataFrame, psi: int) -> Colum
     def score(*columns: pd.Series) -> pd.Series:
         n = len(columns[0])
         x = np.concatenate([c.to_numpy(dtype=float) for c in columns])
-        rows, total = np.arange(n), np.zeros(n)
+        rows, total, left = np.arange(n), np.zeros(n), np.empty(n, bool)
+        at, value, bound = np.empty(n, np.int64), np.empty(n), np.empty(n)
         for split, cut, path in zip(feature * n, threshold, length):
             place = np.zeros(n, np.int64)
             for _ in range(len(path).bit_length() - 1):
-                left = x[split[place] + rows] < cut[place]
+                # Places are always in range; "clip" lets numpy write into the given array without a copy.
+                np.take(split, place, out=at, mode="clip")
+                at += rows
+                np.take(x, at, out=value, mode="clip")
+                np.take(cut, place, out=bound, mode="clip")
+                np.less(value, bound, out=left)
                 place += place
                 place += 2
                 place -= left
-            total += path[place - len(cut)]
+            place -= len(cut)
+            total += np.take(path, place, out=value, mode="clip")
         return pd.Series(np.power(2.0, -(total / len(length)) / c_psi))
 
     return F.pandas_udf(score, "double")(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
