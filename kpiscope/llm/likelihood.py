@@ -1,10 +1,15 @@
 """Masked pseudo-likelihood: how well a small network predicts each word of a document from both sides.
 
-Words are hashed into buckets, and buckets of similar frequency form classes.  A network with one hidden
-layer sees the classes of two words on either side and predicts the class of the word between them; within
-a class, a bucket has its share of the corpus.  Every task trains on all words of its documents from common
-weights, and the weights are averaged by words after each round.  A document's score is the sum of the
-logarithms of its words' probabilities.
+Every distinct word of the corpus is counted.  For a hidden word the network sees two words on either side
+and tells how much likelier each word is there than anywhere in the corpus; this factor times the word's share
+of the corpus is its probability.  The network learns the factor by telling the word that stands in a place
+from words that stand elsewhere (noise-contrastive estimation), so it never has to go through all words, and
+the probabilities of all words add up to about one.
+
+A word's vector is the sum of two rows of a table, both chosen by its key.  So words have vectors of
+their own, while the network is equally small for any number of words.  Every task trains on all words of
+its documents from common weights, and the weights are averaged by words after each round.  A document's score
+is the sum of the logarithms of its words' probabilities.
 """
 
 from __future__ import annotations
@@ -19,16 +24,26 @@ from pyspark.sql import functions as F
 
 from kpiscope.llm.words import WordTable, text_slices
 
-BUCKETS = 1 << 17
-CLASSES = 64
+TABLE_ROWS = 1 << 15
 SIDES = (-2, -1, 1, 2)
+REACH = max(SIDES)
 HIDDEN = 16
 BATCH_WORDS = 8192
-RATE = 3.0
+# A batch is made of stretches from all over a slice, so that words from elsewhere come from many texts.
+STRETCH = 512
+# Words from elsewhere that each word is told from.
+OTHERS = 4
+RATE = 0.2
+# A table row that few words of a batch use moves by less than its mean slope.
+STEADY = 10
 ROUNDS = 2
-# Shapes of the weights: input per side and class (the last is "no word"), output, output bias.
-_SHAPES = ((len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+# Distinct words that a task gathers before it hands on their counts.
+COUNTED_WORDS = 1 << 20
+# Shapes of the weights: vectors of seen words, their way into the hidden layer, vectors of predicted words.
+_SHAPES = ((TABLE_ROWS, HIDDEN), (len(SIDES) * HIDDEN, HIDDEN), (TABLE_ROWS, HIDDEN))
 _CUTS = np.cumsum([int(np.prod(s)) for s in _SHAPES])
+# Parts in which tasks hand over their weights, so that averaging is shared out as well.
+PARTS = 256
 
 
 def unpack(flat: np.ndarray) -> list[np.ndarray]:
@@ -37,97 +52,148 @@ def unpack(flat: np.ndarray) -> list[np.ndarray]:
 
 def first_weights(seed: int = 5) -> np.ndarray:
     flat = np.zeros(_CUTS[-1], np.float32)
-    flat[:_CUTS[0]] = np.random.default_rng(seed).normal(0, 0.5, _CUTS[0])
+    flat[:_CUTS[1]] = np.random.default_rng(seed).normal(0, 0.35, _CUTS[1])
     return flat
 
 
-def contexts(classes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """For each word and side the class of its neighbour in the same row, else ``CLASSES``."""
-    found = np.full((len(SIDES), len(classes)), CLASSES, np.int64)
+def table_rows(keys: np.ndarray) -> np.ndarray:
+    """Both table rows of every word."""
+    return np.stack([keys % np.uint64(TABLE_ROWS), (keys >> np.uint64(32)) % np.uint64(TABLE_ROWS)]).astype(np.int64)
+
+
+def _vectors(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return table[rows[0]] + table[rows[1]]
+
+
+def _neighbours(row: np.ndarray) -> Iterator[tuple[slice, slice, slice, np.ndarray]]:
+    """Per side: its columns, the words that may have a neighbour there, those neighbours, and whether they share a text."""
     for i, side in enumerate(SIDES):
-        if len(classes) > abs(side):
+        if len(row) > abs(side):
             here, there = (slice(None, -side), slice(side, None)) if side > 0 else (slice(-side, None), slice(None, side))
-            found[i, here] = np.where(row[here] == row[there], classes[there], CLASSES)
-    return found
+            yield slice(i * HIDDEN, (i + 1) * HIDDEN), here, there, (row[here] == row[there])[:, None]
 
 
-def forward(weights: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all classes."""
-    inputs, outputs, bias = weights
-    hidden = np.tanh(sum(inputs[i][context[i]] for i in range(len(SIDES))))
-    scores = hidden @ outputs + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def forward(weights: list[np.ndarray], rows: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each word's neighbours show, the hidden layer, and the vector of the word itself.
 
+    The product of the last two is the logarithm of how much likelier the word is here than anywhere.
+    """
+    seen, inward, predicted = weights
+    vectors, around = _vectors(seen, rows), np.zeros((len(row), len(SIDES) * HIDDEN), np.float32)
+    for columns, here, there, same in _neighbours(row):
+        around[here, columns] = vectors[there] * same
+    return around, np.tanh(around @ inward), _vectors(predicted, rows)
 
-def train(flat: np.ndarray, classes: np.ndarray, row: np.ndarray) -> None:
-    """One pass of gradient steps over the words, in place."""
-    inputs, outputs, bias = weights = unpack(flat)
-    context, one_hot = contexts(classes, row), np.eye(CLASSES + 1, dtype=np.float32)
-    for at in range(0, len(classes), BATCH_WORDS):
-        part, wanted = context[:, at:at + BATCH_WORDS], classes[at:at + BATCH_WORDS]
-        hidden, logs = forward(weights, part)
-        error = np.exp(logs)
-        error[np.arange(len(wanted)), wanted] -= 1
-        error *= RATE / max(len(wanted), BATCH_WORDS // 8)
-        back = (error @ outputs.T) * (1 - hidden * hidden)
-        outputs -= hidden.T @ error
-        bias -= error.sum(axis=0)
-        for i in range(len(SIDES)):
-            inputs[i] -= one_hot[part[i]].T @ back
+
+def _likelier(hidden: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", hidden, vectors)
 
 
-def _buckets(words: WordTable) -> np.ndarray:
-    return (words.key % np.uint64(BUCKETS)).astype(np.int64)
+def _move(table: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    """Step both rows of every word against its slope."""
+    total, at = np.zeros(table.size, np.float32), np.arange(HIDDEN)
+    for part in rows:
+        np.add.at(total, (part[:, None] * HIDDEN + at).ravel(), slopes.ravel())
+    uses = np.bincount(rows.ravel(), minlength=len(table))
+    table -= total.reshape(table.shape) * (RATE / (uses + STEADY)).astype(np.float32)[:, None]
 
 
-def bucket_model(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every bucket and logarithm of its share in the class, from the words of all texts."""
+def train(flat: np.ndarray, keys: np.ndarray, row: np.ndarray, random: np.random.Generator) -> None:
+    """One pass of gradient steps over the words, in place."""
+    seen, inward, predicted = weights = unpack(flat)
+    stretch = np.arange(len(keys)) // STRETCH
+    batches = -(-len(keys) // BATCH_WORDS)
+    for batch in range(batches):
+        chosen = np.flatnonzero(stretch % batches == batch)
+        # Words of different stretches are no neighbours.
+        rows, text = table_rows(keys[chosen]), row[chosen] * len(keys) + stretch[chosen]
+        around, hidden, vectors = forward(weights, rows, text)
+        error = -1 / (1 + np.exp(_likelier(hidden, vectors) - np.log(np.float32(OTHERS))))
+        back, slopes = error[:, None] * vectors, error[:, None] * hidden
+        for shift in random.integers(0, len(text), OTHERS):
+            others = np.roll(vectors, shift, axis=0)
+            error = 1 / (1 + np.exp(np.log(np.float32(OTHERS)) - _likelier(hidden, others)))
+            back += error[:, None] * others
+            slopes += np.roll(error[:, None] * hidden, -shift, axis=0)
+        back *= 1 - hidden * hidden
+        outward, shown = back @ inward.T, np.zeros_like(hidden)
+        for columns, here, there, same in _neighbours(text):
+            shown[there] += outward[here, columns] * same
+        inward -= around.T @ back * np.float32(RATE / (len(text) + STEADY))
+        _move(seen, rows, shown)
+        _move(predicted, rows, slopes)
+
+
+def word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of all words that occur at least twice in the only column of ``texts``.
+
+    Every other word occurs once, so no count is lost, and what is gathered is the smaller part of the words.
+    """
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n for _, n in held]))
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        held, size = [], 0
         for batch in batches:
             for _, part in text_slices(batch.column(0)):
-                counts += np.bincount(_buckets(WordTable(part, fold=True)), minlength=BUCKETS)
-        held = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["bucket", "n"])
-
-    total = texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full(BUCKETS, 0.5)
-    counts[total["bucket"]] += total["n"]
-    order = np.argsort(-counts, kind="stable")
-    before = np.cumsum(np.sqrt(counts[order])) - np.sqrt(counts[order])
-    classes = np.zeros(BUCKETS, np.int64)
-    # Frequent buckets get classes of their own; the rest is cut into classes of equal weight.
-    own = CLASSES // 2
-    classes[order[:own]] = np.arange(own)
-    rest = (before[own:] - before[own]) / (before[-1] - before[own] + 1)
-    classes[order[own:]] = own + (rest * (CLASSES - own)).astype(np.int64)
-    return classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes])
-
-
-def fit(texts: DataFrame, classes: Broadcast, rounds: int = ROUNDS) -> np.ndarray:
-    """Network weights after ``rounds`` passes of all tasks over all texts."""
-    flat = first_weights()
+                held.append(np.unique(WordTable(part, fold=True).key, return_counts=True))
+                size += len(held[-1][0])
+                if size > COUNTED_WORDS:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    found = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["n"].to_numpy()[order]
+
+
+def _mean_weights(group: pa.Table) -> pa.Table:
+    """One part of the weights, averaged over all tasks by their words."""
+    words = group["words"].to_numpy()
+    weights = group["weights"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
+    return pa.table({"part": group["part"][:1], "weights": [np.average(weights, 0, words).astype(np.float32)],
+                     "words": [words.sum()]})
+
+
+def fit(texts: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, int]:
+    """Network weights after ``rounds`` passes of all tasks over all texts, and the number of words."""
+    flat, total = first_weights(), 0
     for _ in range(rounds):
         start = texts.sparkSession.sparkContext.broadcast(flat)
 
         def run(batches: Iterator[pa.RecordBatch], start: Broadcast = start) -> Iterator[pa.RecordBatch]:
-            own, seen = start.value.copy(), 0
+            own, seen, random = start.value.copy(), 0, np.random.default_rng(5)
             for batch in batches:
                 for _, part in text_slices(batch.column(0)):
                     words = WordTable(part, fold=True)
-                    train(own, classes.value[0][_buckets(words)], words.row)
+                    train(own, words.key, words.row, random)
                     seen += len(words.row)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(own))), pa.array(own.astype(float) * seen), pa.array(np.full(len(own), seen))],
-                names=["i", "weighted", "words"])
+            if seen:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(PARTS)), pa.array(np.array_split(own, PARTS)), pa.array(np.full(PARTS, seen))],
+                    names=["part", "weights", "words"])
 
-        sums = texts.mapInArrow(run, "i long, weighted double, words long").groupBy("i").agg(
-            F.sum("weighted").alias("weighted"), F.sum("words").alias("words")).orderBy("i").toPandas()
-        if len(sums) and sums["words"][0]:
-            flat = (sums["weighted"] / sums["words"]).to_numpy(np.float32)
-    return flat
+        kind = "part long, weights array<float>, words long"
+        means = texts.mapInArrow(run, kind).groupBy("part").applyInArrow(_mean_weights, kind).toArrow().sort_by("part")
+        if len(means):
+            flat, total = means["weights"].combine_chunks().flatten().to_numpy(), means["words"][0].as_py()
+    return flat, total
+
+
+def log_shares(keys: np.ndarray, known: np.ndarray, often: np.ndarray, total: int) -> np.ndarray:
+    """Logarithm of each word's share of the corpus; a word that is not ``known`` occurs once."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    n = np.ones(len(distinct))
+    if len(known):
+        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+        n = np.where(known[at] == distinct, often[at], 1)
+    return np.log(n / max(total, 1))[place]
 
 
 def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,27 +203,27 @@ def score_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     source = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     context = documents.sparkSession.sparkContext
-    classes = context.broadcast(bucket_model(source.select("text")))
-    network = context.broadcast(fit(source.select("text"), classes))
+    counts = context.broadcast(word_counts(source.select("text")))
+    network = context.broadcast(fit(source.select("text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, (class_of, share) = unpack(network.value), classes.value
+        (flat, total), (known, often) = network.value, counts.value
+        weights = unpack(flat)
         for batch in batches:
-            counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+            numbers, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, part in text_slices(batch.column(1)):
                 words = WordTable(part, fold=True)
-                bucket = _buckets(words)
-                own = class_of[bucket]
-                around, logs = contexts(own, words.row), share[bucket]
-                for at in range(0, len(own), BATCH_WORDS):
-                    wanted = own[at:at + BATCH_WORDS]
-                    logs[at:at + BATCH_WORDS] += forward(weights, around[:, at:at + BATCH_WORDS])[1][
-                        np.arange(len(wanted)), wanted]
-                counts.append(np.diff(words.bounds))
-                sums.append(np.bincount(words.row, logs, len(part)))
-            n, total = np.concatenate(counts), np.concatenate(sums)
+                logs = log_shares(words.key, known, often, total)
+                for at in range(0, len(logs), BATCH_WORDS):
+                    # Neighbours beyond the batch are seen, too.
+                    first, last = max(at - REACH, 0), at + BATCH_WORDS
+                    _, hidden, vectors = forward(weights, table_rows(words.key[first:last + REACH]), words.row[first:last + REACH])
+                    logs[at:last] += _likelier(hidden, vectors)[at - first:last - first]
+                numbers.append(np.diff(words.bounds))
+                sums.append(np.bincount(words.row, np.minimum(logs, 0), len(part)))
+            n, total_logs = np.concatenate(numbers), np.concatenate(sums)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)],
+                [batch.column(0), pa.array(n), pa.array(total_logs), pa.array(total_logs / np.maximum(n, 1), mask=n == 0)],
                 names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
