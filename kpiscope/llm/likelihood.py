@@ -3,8 +3,8 @@
 Every distinct word of the corpus is counted.  For a hidden word the network sees two words on either side
 and tells how much likelier each word is there than anywhere in the corpus; this factor times the word's share
 of the corpus is its probability.  The network learns the factor by telling the word that stands in a place
-from words that stand elsewhere (noise-contrastive estimation), so it never has to go through all words, and
-the probabilities of all words add up to about one.
+from words that stand elsewhere (noise-contrastive estimation), so it never has to go through all words.
+The price is that the probabilities of all words add up to one only roughly.
 
 A word's vector is the sum of two rows of a table, both chosen by its key.  So words have vectors of
 their own, while the network is equally small for any number of words.  Every task trains on all words of
