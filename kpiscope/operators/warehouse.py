@@ -88,8 +88,14 @@ def quarantined_submissions(startups: DataFrame, metrics: DataFrame) -> DataFram
     """
     no_key = F.col("startup_id").isNull() | F.col("month").isNull()
     known = startups.select("startup_id").where(F.col("startup_id").isNotNull()).hint("shuffle_hash")
-    unknown = metrics.where(~no_key).join(known, "startup_id", "left_anti").withColumn("reason", F.lit("unknown company"))
-    skipped = metrics.where(no_key).withColumn("reason", F.lit("null key")).unionByName(unknown)
+    return set_aside(metrics, metrics.where(~no_key).join(known, "startup_id", "left_anti"))
+
+
+def set_aside(metrics: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Submissions with a null key and the ``unknown`` ones, those of companies not registered, each once with its reason."""
+    no_key = F.col("startup_id").isNull() | F.col("month").isNull()
+    skipped = metrics.where(no_key).withColumn("reason", F.lit("null key")).unionByName(
+        unknown.withColumn("reason", F.lit("unknown company")))
     doubles = [f.name for f in metrics.schema if f.dataType.simpleString() == "double"]
     return skipped.dropDuplicates(["submission_id"]).withColumns({c: nan_to_null(c) for c in doubles}).select(
         *metrics.columns, "reason")

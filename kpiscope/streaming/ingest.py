@@ -75,7 +75,7 @@ def ingest_submissions(spark: SparkSession, source_dir: str, known_ids: DataFram
 
     land_in_order(spark, source_dir, f"{root}/ordered", f"{checkpoint}/landing", name_glob)
     query = (_stream(spark, f"{root}/ordered", None, files_per_trigger, nested=True).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", f"{checkpoint}/merging").trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{checkpoint}/merging_sides").trigger(availableNow=True).start())
     query.awaitTermination()
     refresh_cash_cliff(merge_registered(spark, root, ids))
     return read_panel(spark, root)

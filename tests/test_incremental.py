@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from kpiscope.operators import warehouse as wh
 from kpiscope.sources import MONTHLY_METRICS_SCHEMA
-from kpiscope.streaming import ingest
+from kpiscope.streaming import ingest, upsert
 from kpiscope.streaming.ingest import ingest_submissions
 from kpiscope.streaming.upsert import manifest_states, merge_batch, read_panel, reported_batches, upsert_in_batches
 from tests.frames import table_difference
@@ -158,3 +159,33 @@ def test_stream_merges_submissions_in_report_order(spark, tmp_path, monkeypatch)
     assert all(first == last for first, last in quarters)
     assert len(quarters) >= 4 and quarters == sorted(quarters)
     assert table_difference(got.toPandas(), wh.current_panel(startups, metrics).toPandas()) is None
+
+
+def test_a_merging_task_takes_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    # Made up: 4,000 companies report one month, and do so again in a second batch.
+    startups = spark.range(4000).select(F.format_string("S%06d", "id").alias("startup_id"))
+    metrics = startups.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MONTHLY_METRICS_SCHEMA if f.name != "startup_id"],
+                              "startup_id").withColumns({
+        "submission_id": F.crc32("startup_id"), "month": F.lit("2024-01-01"), "reported_at": F.lit(_ts(2024, 1, 5))})
+    monkeypatch.setattr(upsert, "MERGED_ROWS", 200)
+    for batch in (0, 1):
+        merge_batch(spark, str(tmp_path), batch, metrics, startups)
+    files = read_panel(spark, str(tmp_path)).groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert files.sum() == 4000 and files.max() < 300
+
+
+def test_a_merge_that_stops_before_its_end_leaves_the_panel_whole(spark, tmp_path, monkeypatch):
+    startups, metrics = _frames(spark)
+    root, cut = str(tmp_path), F.col("submission_id") <= 9
+    merge_batch(spark, root, 0, metrics.where(cut), startups)
+    before = wh.current_panel(startups, metrics.where(cut)).toPandas()
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(upsert, "_record", stop)
+        merge_batch(spark, root, 1, metrics.where(~cut), startups)
+    assert table_difference(read_panel(spark, root).toPandas(), before) is None
+    merge_batch(spark, root, 1, metrics.where(~cut), startups)
+    assert table_difference(read_panel(spark, root).toPandas(), wh.current_panel(startups, metrics).toPandas()) is None
