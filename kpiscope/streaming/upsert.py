@@ -87,10 +87,14 @@ def _current_rows(spark: SparkSession, root: str, merges: list[Row]) -> DataFram
 
 
 def _unknown_ids(batch: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Companies of a batch that are not registered.  They are few as a rule, so no raw row is shuffled to find theirs."""
-    ids = settled(batch.select("startup_id").where(F.col("startup_id").isNotNull()).distinct().join(
-        known_ids.select("startup_id"), "startup_id", "left_anti"))
-    return ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "shuffle_hash")
+    """Companies of a batch that are not registered.  They are few as a rule, so no raw row is shuffled to find theirs.
+
+    Both lists of ids are grouped together: Spark would move a join ahead of the grouping, to the raw rows.
+    """
+    ids = batch.select("startup_id", F.lit(False).alias("known")).unionByName(
+        known_ids.select("startup_id", F.lit(True).alias("known"))).where(F.col("startup_id").isNotNull())
+    unknown = settled(ids.groupBy("startup_id").agg(F.bool_or("known").alias("known")).where("NOT known").select("startup_id"))
+    return unknown.hint("broadcast" if unknown.count() <= BROADCAST_IDS else "shuffle_hash")
 
 
 def _merged(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:

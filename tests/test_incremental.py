@@ -189,3 +189,11 @@ def test_a_merge_that_stops_before_its_end_leaves_the_panel_whole(spark, tmp_pat
     assert table_difference(read_panel(spark, root).toPandas(), before) is None
     merge_batch(spark, root, 1, metrics.where(~cut), startups)
     assert table_difference(read_panel(spark, root).toPandas(), wh.current_panel(startups, metrics).toPandas()) is None
+
+
+def test_a_merge_writes_each_current_row_once(spark, tmp_path):
+    startups, metrics = _frames(spark)
+    merge_batch(spark, str(tmp_path), 0, metrics, startups)
+    # Submissions that are kept out, and the record of merges, are no rows of the panel.
+    files = [str(f) for f in tmp_path.rglob("*.parquet") if not {"quarantine", "_manifest"} & set(f.parts)]
+    assert spark.read.parquet(*files).count() == wh.current_panel(startups, metrics).count()
