@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
+from kpiscope.llm.tables import broadcast_if_small, free_name, map_batches, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 WINDOW = 5
@@ -100,7 +100,7 @@ def _windows(texts: DataFrame, id_name: str, chosen=None) -> DataFrame:
                      pa.array(count[row].astype(np.int64))], names=[id_name, "at", "key", "values", "n"])
 
     kind = texts.schema[0].dataType.simpleString()
-    return texts.mapInArrow(run, f"{id_name} {kind}, at long, key long, values array<long>, n long")
+    return map_batches(texts, run, f"{id_name} {kind}, at long, key long, values array<long>, n long")
 
 
 def best_occurrence(at: np.ndarray, item_at: np.ndarray, slots: list[tuple[list, list]],
@@ -174,7 +174,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
         F.first("size").alias("size"), F.collect_set(F.struct("at", "item_at", "item_values", "values")).alias("hits")).where(
         F.size("hits") >= LEAST_SHARE * F.col("size")).select(F.col("place.id").alias("doc_id"), "item_id", "size", "hits")
     kinds = ", ".join(f"{c} {pairs.schema[c].dataType.simpleString()}" for c in ("doc_id", "item_id"))
-    best = pairs.mapInArrow(_best_occurrences, f"{kinds}, share double, same_slots double").where(
+    best = map_batches(pairs, _best_occurrences, f"{kinds}, share double, same_slots double").where(
         (F.col("share") >= LEAST_SHARE) & (F.col("same_slots") >= LEAST_SHARE))
     return best.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "same_slots")).alias("best")).select(
         "doc_id", "item_id", "best.share", "best.same_slots")

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import broadcast_if_small, pinned
+from kpiscope.llm.tables import broadcast_if_small, map_batches, pinned
 from kpiscope.llm.tokens import id_cache, packed, read_tokenizer
 from kpiscope.llm.words import text_slices
 
@@ -126,8 +126,8 @@ def _pieces(documents: DataFrame, tokenizer: str | None, capacity: int) -> DataF
                     names=["doc_id", "piece", "start", "length", "ids", "task", "rank"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(
-        run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, task long, rank long")
+    return map_batches(
+        documents, run, f"doc_id {kind}, piece int, start long, length long, ids array<int>, task long, rank long")
 
 
 def pack_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None,
@@ -161,8 +161,9 @@ def pack_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 names=["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return ranked.select("doc_id", "piece", "start", "length", "ids", "rank").mapInArrow(
-        place, f"doc_id {kind}, piece int, start long, length long, ids array<int>, sequence_id long, offset long")
+    return map_batches(
+        ranked.select("doc_id", "piece", "start", "length", "ids", "rank"), place,
+        f"doc_id {kind}, piece int, start long, length long, ids array<int>, sequence_id long, offset long")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -176,6 +177,6 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
             sums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
             yield pa.RecordBatch.from_arrays([sums if i == at else c for i, c in enumerate(batch.columns)], names=names)
 
-    return pieces.mapInArrow(run, ", ".join(
+    return map_batches(pieces, run, ", ".join(
         f"{name} {'long' if i == at else field.dataType.simpleString()}"
         for i, (name, field) in enumerate(zip(names, pieces.schema))))

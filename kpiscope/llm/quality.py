@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
+from kpiscope.llm.tables import broadcast_if_small, free_name, map_batches, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 MIN_WORDS = 10
@@ -98,7 +98,7 @@ def _measured(documents: DataFrame, ids: list[str], text: str) -> DataFrame:
     schema = documents.select(*ids).schema
     for name in MEASURES:
         schema = schema.add(name, "long")
-    return documents.select(*ids, text).mapInArrow(run, schema.add("base_failed", "boolean").add("weak", "boolean"))
+    return map_batches(documents.select(*ids, text), run, schema.add("base_failed", "boolean").add("weak", "boolean"))
 
 
 def host_verdicts(judged: DataFrame, host: str, weak: str = "weak",
@@ -148,5 +148,5 @@ def keep_good_documents(documents: DataFrame, text: str = "text", host: str = "s
         for batch in batches:
             yield batch.filter(pa.array(~is_weak(measure(batch.column(at)))))
 
-    good = documents.mapInArrow(passing, documents.schema)
+    good = map_batches(documents, passing, documents.schema)
     return good.join(bad, good[host].eqNullSafe(bad[bad.columns[0]]), "left_anti")

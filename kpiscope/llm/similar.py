@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiscope.llm.components import components
-from kpiscope.llm.tables import broadcast_if_small, free_name, pinned
+from kpiscope.llm.tables import broadcast_if_small, free_name, map_batches, pinned
 from kpiscope.llm.words import WordTable, text_slices
 
 # First filter: of this many n-grams one more must be shared.
@@ -76,8 +76,8 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "digest", "matches", "prefix"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(
-        run, f"doc_id {key}, n_shingles long, digest binary, matches int, prefix array<long>")
+    return map_batches(
+        documents, run, f"doc_id {key}, n_shingles long, digest binary, matches int, prefix array<long>")
 
 
 def _with_possible_partner(signed: DataFrame, prefixed: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _full_sets(documents: DataFrame, chosen: DataFrame, words: int) -> DataFrame
 
     ids = broadcast_if_small(chosen.select(F.col("doc_id").alias("wanted")))
     texts = documents.join(ids, documents["doc_id"].eqNullSafe(ids["wanted"]), "left_semi").select("text")
-    return texts.mapInArrow(run, "digest binary, n long, grams array<long>").select(
+    return map_batches(texts, run, "digest binary, n long, grams array<long>").select(
         F.monotonically_increasing_id().alias("node"), "*")
 
 
@@ -160,7 +160,7 @@ def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
                  pa.array(wanted, pa.int32()), pa.array(lengths, pa.int32()), _lists(lists)],
                 names=["node", "n", "own", "matches", "length", "shared"])
 
-    return ordered.mapInArrow(run, "node long, n long, own long, matches int, length int, shared array<long>")
+    return map_batches(ordered, run, "node long, n long, own long, matches int, length int, shared array<long>")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

@@ -3,13 +3,31 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kpiscope.session import checkpoint_dir
 
 BROADCAST_ROWS = 1_000_000
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with batches of about ``BATCH_BYTES``, however long the texts in them are.
+
+    Spark cuts batches by rows alone unless told otherwise, and holds each in the executor and again in its Python
+    worker.  The limit is a setting of the session, which keeps its own if it names one.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_LIMIT, None) is None:
+        conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
 
 
 def pinned(df: DataFrame) -> DataFrame:
